@@ -199,3 +199,8 @@ def with_clean_tables(body: str, customers: bool = False, orders: bool = True) -
 
 BUILD_ORDERS_CLEAN_SQL = with_clean_tables("SELECT * FROM orders_clean")
 BUILD_CUSTOMERS_CLEAN_SQL = with_clean_tables("SELECT * FROM customers_clean", customers=True, orders=False)
+
+INGEST_RAW_ORDERS_SQL = "SELECT * REPLACE (timezone('UTC', ingested_at) AS ingested_at) FROM orders_raw"
+INGEST_RAW_CUSTOMERS_SQL = "SELECT * FROM customers_raw"
+INGEST_RAW_PRODUCTS_SQL = "SELECT * FROM products_raw"
+EXPORT_CLEAN_CSV_ROUND_TRIP_SQL = BUILD_ORDERS_CLEAN_SQL
