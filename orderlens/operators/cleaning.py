@@ -8,7 +8,7 @@ effects are visible through ``reconcile_row_counts`` and the quarantine job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import (
@@ -18,7 +18,6 @@ from orderlens.functions import (
     is_blank,
     parse_mixed_date,
 )
-from orderlens.operators.joins import broadcast_if_small
 
 DUPLICATE_SUFFIX = "_DUP"
 OUTLIER_FACTOR = 5
@@ -42,31 +41,22 @@ ORDERS_CLEAN_COLUMNS = [
 
 
 def category_dimension(category_list: DataFrame) -> DataFrame:
-    """Canonical categories keyed by their matching key, checked and sized.
-
-    Raises when two canonical names share a matching key, since the match
-    would then repeat order lines. The list is a small parameter table, so
-    one aggregate of it reaches the driver.
+    """Canonical categories keyed by their matching key.
+
+    Two canonical names sharing a matching key would repeat order lines, so
+    such a list fails the job when it runs. The check is part of the plan (a
+    window over the list, which has one row per category) and costs no
+    separate job. The list is not hinted for broadcast: the planner
+    broadcasts it because its measured size is under the broadcast
+    threshold, and would shuffle it otherwise.
     """
-    dim = category_list.select(category_key("category").alias("_category_key"), "category")
-    stats = (
-        dim.groupBy("_category_key")
-        .count()
-        .agg(F.sum("count").alias("rows"), F.max("count").alias("max_per_key"))
-        .first()
-    )
-    rows = int(stats["rows"] or 0)
-    if rows and stats["max_per_key"] > 1:
-        raise ValueError("canonical categories collide after removing spaces and upper-casing")
-    return broadcast_if_small(dim, rows)
-
-
-def with_clean_customer_id(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {
-            "is_guest_checkout": flag(is_blank("customer_id")),
-            "customer_id": blank_to_null("customer_id"),
-        }
+    key = category_key("category")
+    per_key = F.count(F.lit(1)).over(Window.partitionBy(key))
+    return category_list.select(
+        key.alias("_category_key"),
+        F.when(per_key > 1, F.raise_error(F.lit("canonical categories collide after removing spaces and upper-casing")))
+        .otherwise(F.col("category"))
+        .alias("category"),
     )
 
 
