@@ -65,6 +65,7 @@ def clean_orders(
     products_raw: DataFrame,
     category_list: DataFrame,
     outlier_factor: int = OUTLIER_FACTOR,
+    extra_columns: tuple = (),
 ) -> DataFrame:
     """The clean orders table, one row per order line and matching product.
 
@@ -76,6 +77,9 @@ def clean_orders(
     - ``list_price`` is the catalogue price and ``is_price_outlier`` flags a
       unit price strictly above ``outlier_factor`` times it.
 
+    ``extra_columns`` names raw columns (such as ``ingested_at``) carried
+    through after the clean ones.
+
     The catalogue join is left to the optimizer: the catalogue grows with
     the business, so it is broadcast only when its statistics are small, and
     adaptive execution splits the partition of a best-selling product.
@@ -102,6 +106,7 @@ def clean_orders(
         orders_raw["discount_pct"],
         orders_raw["gross_revenue"],
         orders_raw["acquisition_channel"],
+        *[orders_raw[c] for c in extra_columns],
     )
 
 
