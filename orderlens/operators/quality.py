@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import is_blank
+from orderlens.functions import is_blank, month_string, round_half_up
 from orderlens.functions.expressions import ISO_DATE_SHAPE
 from orderlens.operators.cleaning import with_clean_tables
 
@@ -241,3 +241,32 @@ SELECT o.* REPLACE (timezone('UTC', o.ingested_at) AS ingested_at),
        CASE WHEN o.product_id IS NULL THEN 'null_product' ELSE 'unknown_product' END AS reason
 FROM orders_raw o
 WHERE NOT EXISTS (SELECT 1 FROM products_raw p WHERE p.product_id = o.product_id)"""
+
+
+def bad_quantity_rate_by_category(orders: DataFrame) -> DataFrame:
+    """Zero or negative quantities per month and category of clean orders.
+
+    Tracks returns and entry errors where they happen: every clean row
+    counts, bad ones included, and the rate is rounded to one decimal. Null
+    dates form one month and an unmatched category is its own group.
+    """
+    return (
+        orders.groupBy(month_string("order_date").alias("order_month"), "category")
+        .agg(
+            F.count(F.lit(1)).alias("order_rows"),
+            F.count_if(F.col("is_bad_quantity") == 1).alias("bad_quantity_rows"),
+        )
+        .withColumn(
+            "bad_quantity_pct", round_half_up("bad_quantity_rows", "order_rows", 1, scale=100)
+        )
+        .orderBy(F.col("order_month").asc_nulls_first(), F.col("category").asc_nulls_first())
+    )
+
+
+BAD_QUANTITY_RATE_BY_CATEGORY_SQL = with_clean_tables(
+    """
+SELECT strftime(order_date, '%Y-%m') AS order_month, category, count(*) AS order_rows,
+       count_if(is_bad_quantity = 1) AS bad_quantity_rows,
+       round(CAST(count_if(is_bad_quantity = 1) * 1000 AS DOUBLE) / count(*), 0) / 10.0 AS bad_quantity_pct
+FROM orders_clean GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
+)

@@ -243,6 +243,34 @@ def price_outlier_rate_by_product(orders: DataFrame) -> DataFrame:
     )
 
 
+def discount_depth_by_month(orders: DataFrame) -> DataFrame:
+    """Average discount and the share of discounted rows per month and category.
+
+    Shows how discounting moves through the year, not only in the festive
+    window. Valid orders only; a null discount is left out of the average
+    and does not count as discounted. Null dates form one month and an
+    unmatched category is its own group.
+    """
+    return (
+        valid_orders(orders)
+        .groupBy(month_string("order_date").alias("order_month"), "category")
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.sum("discount_pct").alias("_discount_sum"),
+            F.count("discount_pct").alias("_discount_n"),
+            F.count_if(F.col("discount_pct") > 0).alias("_discounted"),
+        )
+        .select(
+            "order_month",
+            "category",
+            "order_count",
+            round_half_up("_discount_sum", "_discount_n", 1).alias("avg_discount_pct"),
+            round_half_up("_discounted", "order_count", 1, scale=100).alias("discounted_share_pct"),
+        )
+        .orderBy(F.col("order_month").asc_nulls_first(), F.col("category").asc_nulls_first())
+    )
+
+
 def guest_share_by_month(orders: DataFrame) -> DataFrame:
     """Share of valid order rows per month placed as guest checkouts."""
     return (
@@ -393,3 +421,11 @@ SELECT {_MONTH} AS order_month, count(*) AS order_count,
        CAST(count_if(is_guest_checkout = 1) AS DOUBLE) * 100.0 / count(*) AS guest_share_pct
 FROM {_VALID} v GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 )
+
+DISCOUNT_DEPTH_BY_MONTH_SQL = with_clean_tables(
+    f"""
+SELECT {_MONTH} AS order_month, category, count(*) AS order_count,
+       round(CAST(sum(discount_pct) * 10 AS DOUBLE) / nullif(count(discount_pct), 0), 0) / 10.0 AS avg_discount_pct,
+       round(CAST(count_if(discount_pct > 0) * 1000 AS DOUBLE) / count(*), 0) / 10.0 AS discounted_share_pct
+FROM {_VALID} v GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
+)

@@ -72,3 +72,7 @@ def write_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
 
 def quarantine_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_quarantine(spark, data_dir, run_dir(spark, "quarantine_unmatched_orders"))
+
+
+def bad_quantity_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.bad_quantity_rate_by_category(orders_clean(spark, data_dir))

@@ -54,3 +54,7 @@ def price_outlier_rate_by_product(spark: SparkSession, data_dir: str) -> DataFra
 
 def guest_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.guest_share_by_month(orders_clean(spark, data_dir))
+
+
+def discount_depth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.discount_depth_by_month(orders_clean(spark, data_dir))
