@@ -153,6 +153,48 @@ def retention_curve(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def weighted_retention_curve(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Retention at each offset weighted by cohort size, over cohorts at risk.
+
+    A cohort is at risk at offset k (k >= 0) when its signup month plus k
+    months is no later than the latest month holding cohort activity, so a
+    cohort old enough to be seen but with no active customer counts as 0,
+    unlike the unweighted curve. Each cohort's offsets are generated from its
+    own row, so the work grows with cohorts times the calendar span only.
+    """
+    activity = cohort_activity(orders, customers)
+    cohort_idx = (
+        F.substring("signup_month", 1, 4).cast("int") * 12 + F.substring("signup_month", 6, 2).cast("int")
+    )
+    last = activity.agg(F.max(cohort_idx + F.col("months_since_signup"))).first()[0]
+    if last is None:
+        return activity.sparkSession.createDataFrame(
+            [],
+            "months_since_signup int, cohort_count bigint, cohort_customers bigint, "
+            "active_customers bigint, weighted_retention_pct double",
+        )
+    at_risk = (
+        cohort_sizes(customers)
+        .where(cohort_idx <= F.lit(last))
+        .select(
+            "signup_month",
+            "cohort_size",
+            F.explode(F.sequence(F.lit(0), F.lit(last) - cohort_idx)).alias("months_since_signup"),
+        )
+    )
+    return (
+        at_risk.join(activity, ["signup_month", "months_since_signup"], "left")
+        .groupBy("months_since_signup")
+        .agg(
+            F.count(F.lit(1)).alias("cohort_count"),
+            F.sum("cohort_size").alias("cohort_customers"),
+            F.coalesce(F.sum("active_customers"), F.lit(0)).cast("long").alias("active_customers"),
+        )
+        .withColumn("weighted_retention_pct", F.col("active_customers") * 100.0 / F.col("cohort_customers"))
+        .orderBy("months_since_signup")
+    )
+
+
 def retention_by_channel(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Cohort retention split by the matched signup row's channel."""
     activity = (
@@ -261,6 +303,24 @@ FROM ret GROUP BY 1 ORDER BY 1""",
     customers=True,
 )
 
+WEIGHTED_RETENTION_CURVE_SQL = with_clean_tables(
+    _PAIRS_SQL
+    + """,
+cal AS (SELECT max(CAST(substr(signup_month, 1, 4) AS INTEGER) * 12 + CAST(substr(signup_month, 6, 2) AS INTEGER)
+                   + months_since_signup) AS last_idx FROM act),
+risk AS (SELECT s.signup_month, s.cohort_size,
+                CAST(unnest(range(0, cal.last_idx - (CAST(substr(s.signup_month, 1, 4) AS INTEGER) * 12
+                                                     + CAST(substr(s.signup_month, 6, 2) AS INTEGER)) + 1))
+                     AS INTEGER) AS months_since_signup
+         FROM sizes s CROSS JOIN cal)
+SELECT r.months_since_signup, count(*) AS cohort_count, sum(r.cohort_size) AS cohort_customers,
+       CAST(coalesce(sum(a.active_customers), 0) AS BIGINT) AS active_customers,
+       coalesce(sum(a.active_customers), 0) * 100.0 / sum(r.cohort_size) AS weighted_retention_pct
+FROM risk r LEFT JOIN act a USING (signup_month, months_since_signup)
+GROUP BY 1 ORDER BY 1""",
+    customers=True,
+)
+
 RETENTION_BY_CHANNEL_SQL = with_clean_tables(
     _PAIRS_SQL
     + """,

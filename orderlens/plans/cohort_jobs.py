@@ -43,6 +43,10 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention_curve(*_both(spark, data_dir))
 
 
+def weighted_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.weighted_retention_curve(*_both(spark, data_dir))
+
+
 def retention_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention_by_channel(*_both(spark, data_dir))
 
