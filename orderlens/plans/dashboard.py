@@ -19,12 +19,12 @@ from orderlens.sources.schemas import CUSTOMERS_CLEAN, ORDERS_CLEAN
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     out_dir = out_dir.rstrip("/")
-    orders_clean(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/orders_clean")
-    customers_clean(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/customers_clean")
+    orders_clean(spark, data_dir).write.parquet(f"{out_dir}/orders_clean")
+    customers_clean(spark, data_dir).write.parquet(f"{out_dir}/customers_clean")
     orders = spark.read.schema(ORDERS_CLEAN).parquet(f"{out_dir}/orders_clean")
     customers = spark.read.schema(CUSTOMERS_CLEAN).parquet(f"{out_dir}/customers_clean")
 
-    rfm.rfm_table(orders).write.mode("overwrite").parquet(f"{out_dir}/rfm_customers")
+    rfm.rfm_table(orders).write.parquet(f"{out_dir}/rfm_customers")
     scored = spark.read.parquet(f"{out_dir}/rfm_customers")
 
     tables = {
@@ -51,7 +51,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
             write_csv_with_header(df, path)
             written = spark.read.option("header", True).csv(path)
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
             written = spark.read.parquet(path)
         counts.append((name, path, written.count()))
     return spark.createDataFrame(counts, "table_name string, path string, rows long")

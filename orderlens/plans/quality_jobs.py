@@ -66,7 +66,7 @@ def write_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     rows = quality.unmatched_orders(
         read_table(spark, data_dir, "orders_raw"), read_table(spark, data_dir, "products_raw")
     )
-    rows.write.mode("overwrite").parquet(out_dir)
+    rows.write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

@@ -18,7 +18,7 @@ def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_rfm(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Score customers and write them as CSV with a header, overwriting."""
+    """Score customers and write them as CSV with a header to a new folder."""
     table = rfm.rfm_table(orders_clean(spark, data_dir))
     write_csv_with_header(table, out_dir)
     return read_csv_with_header(spark, out_dir, RFM_OUTPUT)

@@ -4,7 +4,8 @@ Clean tables are exported headerless and read back by position with their
 declared schema, so no first record is ever taken for a header. Result
 tables carry a header. Output is a folder of part files written by the
 executors in parallel; nulls are written as empty fields and booleans as
-``true`` / ``false``.
+``true`` / ``false``. Writers refuse a folder that already exists, so an
+export never replaces data it did not make.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def _keep_spaces(io):
 
 
 def write_csv_with_header(df: DataFrame, path: str) -> None:
-    _keep_spaces(df.write.mode("overwrite").option("header", True)).csv(path)
+    _keep_spaces(df.write.option("header", True)).csv(path)
 
 
 def read_csv_with_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -38,7 +39,7 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
     Empty strings are written quoted, so they stay distinct from nulls,
     which are written as empty fields.
     """
-    _keep_spaces(df.write.mode("overwrite").option("header", False)).csv(path)
+    _keep_spaces(df.write.option("header", False)).csv(path)
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

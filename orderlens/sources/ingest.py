@@ -80,7 +80,9 @@ def land(
 
     The input is scanned once per output; each scan only casts and filters,
     so both writes stream through the executors without a shuffle. Row
-    counts of input, landed and quarantined records are returned.
+    counts of input, landed and quarantined records are returned. ``mode``
+    is the Spark save mode of the landing table; the jobs land into a new
+    folder per run.
     """
     conformed = conform(read_delivered(spark, path, schema, fmt), schema)
     ok = F.col("failed_columns") == ""
