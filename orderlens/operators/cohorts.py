@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import month_index, month_string, ratio, round_half_even
 from orderlens.operators.cleaning import with_clean_tables
+from orderlens.plans.workspace import shared_dir
 
 PREVIEW_COHORTS = 8
 PREVIEW_OFFSETS = 7
@@ -101,8 +102,16 @@ def observed_offsets(cells: DataFrame) -> list[int]:
 
 
 def pivot_cells(cells: DataFrame, value_col: str, offsets: list[int] | None = None) -> DataFrame:
-    """One row per signup month, one column per offset named by the offset."""
-    offsets = observed_offsets(cells) if offsets is None else offsets
+    """One row per signup month, one column per offset named by the offset.
+
+    Without given offsets the cells are checkpointed first, so listing the
+    offsets and pivoting read one computed cell table instead of aggregating
+    the orders twice. The table has one row per cohort and offset.
+    """
+    if offsets is None:
+        shared_dir(cells.sparkSession)
+        cells = cells.checkpoint(eager=True)
+        offsets = observed_offsets(cells)
     wide = cells.groupBy("signup_month").pivot("months_since_signup", offsets).agg(F.first(value_col))
     return wide.select("signup_month", *[F.col(str(o)) for o in offsets])
 
