@@ -1,12 +1,13 @@
 """Near-duplicate documents by ProbMinHash.
 
-A document is its runs of five words, each weighted by how often it occurs.
+A document is its runs of five words, each weighted by the logarithm of how
+often it occurs, so that a line repeated a hundred times does not drown the rest.
 ProbMinHash (Ertl) lets every run arrive at random times, the more often the
 heavier it is, and keeps the first arrival in each of a few hundred registers;
 it stops as soon as no further arrival can be first. Two documents agree in a
 register with the probability of their weighted (probability) Jaccard
-similarity. Documents that agree in a band of registers are candidates, whose
-exact similarity is then computed from their texts.
+similarity. Documents that agree in a band of registers are candidates, and
+their texts then show how many of their distinct runs they share.
 """
 
 from __future__ import annotations
@@ -30,17 +31,19 @@ REGISTERS = BANDS * ROWS
 GROUP = 1024
 #: Registers that must agree for a candidate, four standard deviations under SIMILARITY.
 LEAST_AGREEMENT = 0.68
-#: Closest documents that each document of a band is checked against, besides those that connect the band.
+#: Agreement with the closest document from which that one is sure to pass the check. A document whose
+#: closest one agrees less is checked against several.
+SURE_AGREEMENT = 0.92
 NEIGHBOURS = 3
 
 
 def weighted_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and count of each distinct run of words in a batch's texts."""
+    """Row, hash and weight of each distinct run of words in a batch's texts."""
     hashes, rows = shingle_hashes(find_words(*text_bytes(batch.column("text"))), SHINGLE_WORDS)
     order = np.lexsort((hashes, rows))
     hashes, rows = hashes[order], rows[order]
     first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1]))[: len(hashes)])
-    return rows[first], hashes[first], np.diff(np.append(first, len(hashes)))
+    return rows[first], hashes[first], 1 + np.log(np.diff(np.append(first, len(hashes))))
 
 
 def prob_minhash(rows: np.ndarray, elements: np.ndarray, weights: np.ndarray, n: int, registers: int = REGISTERS) -> np.ndarray:
@@ -69,9 +72,9 @@ def sign_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``key``, ``bands`` and a ``sketch``, one byte for each register, of texts that have words."""
     factors = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in small_batches(batches, "text", 1 << 20):
-        rows, elements, counts = weighted_shingles(batch)
+        rows, elements, weights = weighted_shingles(batch)
         present, rows = np.unique(rows, return_inverse=True)
-        signatures = mix(prob_minhash(rows, elements, counts.astype(np.float64), len(present)))
+        signatures = mix(prob_minhash(rows, elements, weights, len(present)))
         bands = mix((signatures.reshape(-1, BANDS, ROWS) * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
         sketches = (signatures >> np.uint64(56)).astype(np.uint8)
         yield pa.RecordBatch.from_arrays([
@@ -84,10 +87,11 @@ def sign_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def close_pairs(keys: np.ndarray, sketches: np.ndarray) -> set[tuple[int, int]]:
     """Pairs worth checking among the documents of one band.
 
-    All are compared by sketch. The pairs kept are each document's closest
-    ones and a tree of the closest pairs that holds the group together, which
-    is enough to tell which documents belong together; their number grows with
-    the group, not with its square.
+    All are compared by sketch. The pairs kept are a tree of the closest ones
+    that holds the group together, in which every document is next to its
+    closest, and further close ones where that one may fail the check. This is
+    enough to tell which documents belong together, and their number grows
+    with the group, not with its square.
     """
     n, pairs = len(keys), set()
     agreement = np.full(n, -1.0)  # with the nearest document in the tree
@@ -99,7 +103,8 @@ def close_pairs(keys: np.ndarray, sketches: np.ndarray) -> set[tuple[int, int]]:
         shared = (sketches == sketches[at]).mean(axis=1)
         shared[at] = 0
         closest = np.argpartition(-shared, min(NEIGHBOURS, n - 1))[:NEIGHBOURS] if n > NEIGHBOURS else np.arange(n)
-        pairs.update((at, int(x)) for x in closest if shared[x] >= LEAST_AGREEMENT)
+        if shared[closest].max() < SURE_AGREEMENT:
+            pairs.update((at, int(x)) for x in closest if shared[x] >= LEAST_AGREEMENT)
         better = waiting & (shared > agreement)
         agreement[better], nearest[better] = shared[better], at
         if not waiting.any():
@@ -145,25 +150,10 @@ def pair_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs_of(rest)
 
 
-def similarity(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> float:
-    """Probability Jaccard similarity of two weighted sets, given as sorted elements and weights.
-
-    It is the share of registers in which the signatures of two such sets
-    agree on average; for sets without weights it is the plain Jaccard
-    similarity, and weights that differ by a common factor are the same.
-    """
-    common, i, j = np.intersect1d(first[0], second[0], assume_unique=True, return_indices=True)
-    if not len(common):
-        return 0.0
-    a, b = first[1].astype(np.float64), second[1].astype(np.float64)
-    ratio = a[i] / b[j]
-    order = np.argsort(ratio)
-    ratio, shared_a, shared_b = ratio[order], a[i][order], b[j][order]
-    # With z = x_i * max(a / a_i, b / b_i) summed over all elements: b-terms for smaller ratios, a-terms for larger.
-    above_a = shared_a.sum() - np.cumsum(shared_a)
-    upto_b = np.cumsum(shared_b)
-    only_a, only_b = a.sum() - shared_a.sum(), b.sum() - shared_b.sum()
-    return float((1 / ((only_a + above_a) / shared_a + (only_b + upto_b) / shared_b)).sum())
+def similarity(first: np.ndarray, second: np.ndarray) -> float:
+    """Jaccard similarity of two sets of distinct values; two empty sets have none in common."""
+    common = len(np.intersect1d(first, second, assume_unique=True))
+    return common / max(1, len(first) + len(second) - common)
 
 
 def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,9 +162,9 @@ def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(iter([large]), "text", 1 << 20):
             sets = []
             for column in ("text", "other"):
-                rows, elements, counts = weighted_shingles(pa.RecordBatch.from_arrays([batch.column(column)], names=["text"]))
+                rows, elements, _ = weighted_shingles(pa.RecordBatch.from_arrays([batch.column(column)], names=["text"]))
                 bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-                sets.append([(elements[i:j], counts[i:j]) for i, j in zip(bounds, bounds[1:], strict=False)])
+                sets.append([elements[i:j] for i, j in zip(bounds, bounds[1:], strict=False)])
             yield batch.select(["a", "b"]).filter(pa.array([similarity(x, y) >= SIMILARITY for x, y in zip(*sets, strict=True)], pa.bool_()))
 
 
@@ -218,8 +208,8 @@ def near_duplicate_classes(documents: DataFrame, group: int = GROUP) -> DataFram
     """Class of every document: ``doc_id``, ``class_id`` and ``class_size``.
 
     ``documents`` has ``doc_id`` and ``text``. Two documents are linked when
-    the probability Jaccard similarity of their runs of five words is at least
-    0.8, and linked documents share a class, named by its smallest id. Equal
+    they share at least 0.8 of the distinct runs of five words that either has,
+    and linked documents share a class, named by its smallest id. Equal
     texts share a class whatever they hold, a null text being an empty one.
     Texts of fewer than five words count as one run. Each row has its result.
 
