@@ -96,7 +96,7 @@ def find_passages(documents: DataFrame) -> DataFrame:
     shared = shared.where(F.col("first_key") != F.col("last_key")).select("digest", "first_key")
     places = chunks.join(shared, "digest").drop("digest").withColumn("is_copy", F.col("key") != F.col("first_key"))
     in_order = Window.partitionBy("key", "is_copy").orderBy("start")
-    ordered = places.dropDuplicates(["key", "start"]).withColumn("run", F.col("start") + F.col("words") - F.sum("words").over(in_order))
+    ordered = places.repartition("key").dropDuplicates(["key", "start"]).withColumn("run", F.col("start") + F.col("words") - F.sum("words").over(in_order))
     runs = ordered.groupBy("key", "is_copy", "run").agg(
         F.min("start").alias("start"), F.sum("words").cast("int").alias("words"),
         F.max_by("first_key", "words").alias("first_key"),
