@@ -152,8 +152,16 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     an empty text. Input columns of these names are replaced; all others, and
     all rows, stay.
     """
-    encoded = documents.withColumn("token_ids", encode_text(F.col("text"), definition))
+
+    @F.arrow_udf("struct<token_ids:binary,decoded:string>")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        own = tokenizer(definition)
+        ids = [own.encode(x.as_py()) for x in texts]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.string())], ["token_ids", "decoded"])
+
+    encoded = documents.withColumn("token_ids", encode_and_decode(F.col("text")))
     return encoded.withColumns({
-        "n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
-        "decoded": decode_ids(F.col("token_ids"), definition),
+        "n_tokens": (F.octet_length("token_ids.token_ids") / 4).cast("long"),
+        "decoded": F.col("token_ids.decoded"),
+        "token_ids": F.col("token_ids.token_ids"),
     })
