@@ -5,7 +5,7 @@
 - heavy-hitter products: one pass of map-side partial counting;
 - reorder-gap quantiles: read off the gap histogram, whose size is bounded
   by the calendar span, so the estimate is in fact exact;
-- RFM scores: quintile edges taken from a bounded uniform sample of
+- RFM scores: quintile edges from mergeable quantile summaries over all
   customers instead of exact global ranks.
 """
 
@@ -18,10 +18,13 @@ from orderlens.functions import month_string
 from orderlens.operators.behavior import customer_date_counts
 from orderlens.operators.cleaning import identified_valid_orders, valid_orders
 from orderlens.operators.cohorts import orders_with_cohort
+from orderlens.operators.ranking import exact_rank
 from orderlens.operators.rfm import QUANTILES
+from orderlens.plans.workspace import shared_dir
 
 HLL_LG_K = 14
-SAMPLE_ROWS = 200_000
+# Edges are off by at most one rank in so many.
+EDGE_ACCURACY = 100_000
 
 
 def approx_monthly_distinct_buyers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -72,7 +75,7 @@ def approx_cohort_activity(orders: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def approx_top_products(orders: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Products holding at least ``min_share`` of valid order rows.
+    """Products holding at least ``min_share`` of valid order rows, and always the best seller.
 
     Rows are counted per product with map-side partial aggregation, one pass
     over the orders; each task keeps one counter per product it sees. The
@@ -80,11 +83,12 @@ def approx_top_products(orders: DataFrame, min_share: float = 0.01) -> DataFrame
     orders are not read twice.
     """
     per_product = valid_orders(orders).groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    shared_dir(orders.sparkSession)
     per_product = per_product.checkpoint(eager=True)
-    total = per_product.agg(F.sum("_n").alias("_total"))
+    total = per_product.agg(F.sum("_n").alias("_total"), F.max("_n").alias("_most"))
     return (
         per_product.crossJoin(F.broadcast(total))
-        .where(F.col("_n") >= F.col("_total") * F.lit(min_share))
+        .where(F.col("_n") >= F.least(F.col("_total") * F.lit(min_share), F.col("_most")))
         .select("product_id", F.col("_n").cast("double").alias("approx_order_count"))
     )
 
@@ -118,73 +122,48 @@ def approx_reorder_gap_quantiles(orders: DataFrame, probs=(0.5, 0.9, 0.99)) -> D
     )
 
 
-def _complete(df: DataFrame, cols: list[str]) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.select(*cols).where(cond)
+def _edge_places(n: int, q: int) -> list[int]:
+    """0-based place of each of the q - 1 edges among n sorted values."""
+    return [(n - 1) * k // q for k in range(1, q)]
 
 
-def sample_edges(df: DataFrame, order_cols: list[str], q: int = QUANTILES, sample_rows: int = SAMPLE_ROWS, seed: int = 7):
-    """Quantile edges of ``order_cols`` (compared in order) from a sample.
-
-    At most about ``sample_rows`` rows are sampled uniformly; when the table
-    is smaller, all of it is used and the edges are exact. Edge k is the
-    sampled key at 0-based position floor((s - 1) * k / q), so a key is above
-    edge k exactly when its first position in the sample exceeds
-    (s - 1) * k / q. Only the q - 1 edge keys reach the driver.
-    """
-    complete = _complete(df, order_cols)
-    n = complete.count()
-    fraction = min(1.0, sample_rows / max(n, 1))
-    sample = complete if fraction >= 1.0 else complete.sample(fraction=fraction, seed=seed)
-    # The sample is bounded by sample_rows, so one window over it is bounded.
-    ranked = sample.withColumns(
-        {
-            "_pos": F.row_number().over(Window.orderBy(*order_cols)) - 1,
-            "_s": F.count(F.lit(1)).over(Window.partitionBy()),
-        }
-    )
-    wanted = F.lit(False)
-    for k in range(1, q):
-        wanted = wanted | (F.col("_pos") == F.floor((F.col("_s") - 1) * k / q))
-    rows = ranked.where(wanted).collect()
-    if not rows:
+def quantile_edges(df: DataFrame, column: str, q: int = QUANTILES) -> list:
+    """Values at the q - 1 quantile edges of a column, from a summary over all its rows; none for an empty one."""
+    n = df.where(F.col(column).isNotNull()).count()
+    if not n:
         return []
-    size = rows[0]["_s"]
-    by_pos = {r["_pos"]: tuple(r[c] for c in order_cols) for r in rows}
-    return [by_pos[((size - 1) * k) // q] for k in range(1, q)]
+    shares = [(place + 1) / n for place in _edge_places(n, q)]
+    return list(df.agg(F.percentile_approx(column, shares, EDGE_ACCURACY)).first()[0])
 
 
-def _bucket_from_edges(df: DataFrame, order_cols: list[str], edges: list[tuple]) -> F.Column:
-    """1 plus the number of edges the row's key is strictly above."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(c) for c in order_cols])
+def _above(value: F.Column, edges: list) -> F.Column:
+    """1 plus the number of edges the value is strictly above."""
     total = F.lit(1)
-    for e in edges:
-        edge = F.struct(*[F.lit(v).cast(types[c]).alias(c) for v, c in zip(e, order_cols)])
-        total = total + F.when(key > edge, 1).otherwise(0)
+    for edge in edges:
+        total = total + (value > F.lit(edge)).cast("int")
     return total
 
 
-def approx_rfm_scores(metrics: DataFrame, q: int = QUANTILES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """R, F and M scores from sampled quintile edges.
+def approx_rfm_scores(metrics: DataFrame, q: int = QUANTILES) -> DataFrame:
+    """R, F and M scores from approximate quintile edges over all customers.
 
-    Recency and spend compare values with the edges; frequency compares
-    (frequency, customer_id), so ties in frequency are split by id exactly as
-    the exact ranking splits them. A null recency gives a null R score.
+    Recency and spend compare values with the edges. Few frequencies occur,
+    and many customers share each, so their counts are exact and customers at
+    one frequency are ranked by id, as the exact scores split them. A null
+    recency gives a null R score.
     """
-    r_edges = sample_edges(metrics, ["recency_days"], q, sample_rows)
-    f_edges = sample_edges(metrics, ["frequency", "customer_id"], q, sample_rows)
-    m_edges = sample_edges(metrics, ["monetary"], q, sample_rows)
-    return metrics.select(
+    r_edges, m_edges = quantile_edges(metrics, "recency_days", q), quantile_edges(metrics, "monetary", q)
+    frequencies = metrics.groupBy("frequency").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("frequency").rowsBetween(Window.unboundedPreceding, -1)
+    before = frequencies.select("frequency", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    ranked = exact_rank(metrics, ["customer_id"], "_rank", "_size", ties="first", group_cols=["frequency"])
+    places = _edge_places(metrics.count(), q)
+    return ranked.join(before, "frequency").select(
         "customer_id",
         "recency_days",
         "frequency",
         "monetary",
-        F.when(F.col("recency_days").isNotNull(), F.lit(q + 1) - _bucket_from_edges(metrics, ["recency_days"], r_edges))
-        .cast("int")
-        .alias("r_score"),
-        _bucket_from_edges(metrics, ["frequency", "customer_id"], f_edges).cast("int").alias("f_score"),
-        _bucket_from_edges(metrics, ["monetary"], m_edges).cast("int").alias("m_score"),
+        F.when(F.col("recency_days").isNotNull(), F.lit(q + 1) - _above(F.col("recency_days"), r_edges)).cast("int").alias("r_score"),
+        _above(F.col("_before") + F.col("_rank") - 1, places).cast("int").alias("f_score"),
+        _above(F.col("monetary"), m_edges).cast("int").alias("m_score"),
     )

@@ -22,23 +22,6 @@ from orderlens.functions import (
 DUPLICATE_SUFFIX = "_DUP"
 OUTLIER_FACTOR = 5
 
-ORDERS_CLEAN_COLUMNS = [
-    "order_id",
-    "customer_id",
-    "is_guest_checkout",
-    "order_date",
-    "product_id",
-    "category",
-    "quantity",
-    "is_bad_quantity",
-    "unit_price",
-    "list_price",
-    "is_price_outlier",
-    "discount_pct",
-    "gross_revenue",
-    "acquisition_channel",
-]
-
 
 def category_dimension(category_list: DataFrame) -> DataFrame:
     """Canonical categories keyed by their matching key.

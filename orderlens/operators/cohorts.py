@@ -213,10 +213,8 @@ def retention_by_channel(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.countDistinct("customer_id").alias("active_customers"))
     )
     sizes = cohort_sizes(customers, by_channel=True)
-    # Sizes have one row per channel and month: bounded by the calendar
-    # times the handful of channels.
     return activity.join(
-        F.broadcast(sizes),
+        sizes,
         (activity["signup_month"] == sizes["signup_month"]) & activity["channel"].eqNullSafe(sizes["channel"]),
     ).select(
         activity["channel"],

@@ -66,10 +66,10 @@ def stream_customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_category_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_daily_category_orders")
-    sink = st.KeyedUpdates(f"{base}/table", ["order_date", "category"])
+    sink = st.KeyedUpdates(f"{base}/table", ["counted_day", "order_date", "category"])
     stream = st.order_stream(spark, raw_orders_source(data_dir))
     st.stream_daily_category_orders(stream, *_static(spark, data_dir), sink, f"{base}/late", f"{base}/checkpoint")
-    return sink.current(spark).select("order_date", "category", "order_count", "total_revenue")
+    return st.daily_totals(spark, sink)
 
 
 def stream_dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,20 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _keep_spaces(io):
-    """Values are written and read byte for byte, outer spaces included."""
-    return io.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+#: Records in a part file. A file whose values may hold line breaks is read by one task.
+RECORDS_PER_FILE = 1_000_000
+
+
+def _keep_values(io):
+    """Values are written and read byte for byte: outer spaces, quotes, backslashes and line feeds included."""
+    exact = io.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    return exact.option("escape", '"').option("lineSep", "\n")
 
 
 def write_csv_with_header(df: DataFrame, path: str) -> None:
-    _keep_spaces(df.write.option("header", True)).csv(path)
+    _keep_values(df.write.option("maxRecordsPerFile", RECORDS_PER_FILE).option("header", True)).csv(path)
 
 
 def read_csv_with_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (
-        _keep_spaces(spark.read.schema(schema))
+        _keep_values(spark.read.schema(schema))
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
         .option("enforceSchema", False)
         .csv(path)
     )
@@ -39,7 +45,7 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
     Empty strings are written quoted, so they stay distinct from nulls,
     which are written as empty fields.
     """
-    _keep_spaces(df.write.option("header", False)).csv(path)
+    _keep_values(df.write.option("maxRecordsPerFile", RECORDS_PER_FILE).option("header", False)).csv(path)
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -49,10 +55,11 @@ def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> D
     included, is data.
     """
     return (
-        _keep_spaces(spark.read.schema(schema))
+        _keep_values(spark.read.schema(schema))
         .option("header", False)
         .option("nullValue", "NULL")
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
         .csv(path)
     )

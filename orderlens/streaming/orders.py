@@ -150,21 +150,22 @@ def stream_daily_category_orders(
     """Daily valid orders and revenue per category, late rows diverted.
 
     A line is late when it arrives more than ``close_after_days`` after its
-    order date; late lines go to ``late_out`` and are not counted. The
-    watermark trails the newest order date by one day more than that, so a
-    day's state is dropped only once no countable line can still arrive.
-    Returns the two streaming queries.
+    order date; late lines go to ``late_out`` and are not counted. State is
+    kept by the earlier of order date and arrival, so an order dated in the
+    future does not close the days before it, and for as long again as a line
+    may take, so files may arrive out of order. Read the table with
+    ``daily_totals``. Returns the two streaming queries.
     """
     cleaned = clean_orders(stream, products, categories, extra_columns=("ingested_at",))
     dated = valid_orders(cleaned).where(F.col("order_date").isNotNull())
-    lateness = F.datediff(utc_date("ingested_at"), F.col("order_date"))
+    arrival = utc_date("ingested_at")
+    lateness = F.datediff(arrival, F.col("order_date"))
     late = dated.where(lateness > close_after_days)
-    counted = dated.where(lateness <= close_after_days).withColumn("_day", F.col("order_date").cast("timestamp"))
+    counted = dated.where(lateness <= close_after_days).withColumn("counted_day", F.least("order_date", arrival).cast("timestamp"))
     daily = (
-        counted.withWatermark("_day", f"{close_after_days + 1} days")
-        .groupBy("_day", "order_date", "category")
+        counted.withWatermark("counted_day", f"{2 * close_after_days} days")
+        .groupBy("counted_day", "order_date", "category")
         .agg(F.count(F.lit(1)).alias("order_count"), F.sum("gross_revenue").alias("total_revenue"))
-        .drop("_day")
     )
     late_query = _append_parquet(late, late_out, f"{checkpoint}/late", once)
     daily_query = _run(
@@ -173,6 +174,13 @@ def stream_daily_category_orders(
     return late_query, daily_query
 
 
+def daily_totals(spark: SparkSession, sink: KeyedUpdates) -> DataFrame:
+    """Orders and revenue per order date and category from the table that ``stream_daily_category_orders`` keeps."""
+    parts = sink.current(spark)
+    revenue = F.sum("total_revenue").cast(parts.schema["total_revenue"].dataType)
+    return parts.groupBy("order_date", "category").agg(F.sum("order_count").alias("order_count"), revenue.alias("total_revenue"))
+
+
 class FirstArrivals:
     """Output of de-duplication: one row per order id, at its first arrival."""
 

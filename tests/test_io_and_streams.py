@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import approx, cleaning, models, rfm
 from orderlens.plans import model_jobs, table_jobs
 from orderlens.plans.incremental import OrdersUpsert, latest_versions
+from orderlens.sources import export
 from orderlens.sources.export import read_headerless_csv, write_headerless_csv
 from orderlens.sources.ingest import land
 from orderlens.sources.schemas import CATEGORY_LIST, ORDERS_CLEAN, ORDERS_RAW, PRODUCTS_RAW
@@ -115,14 +116,14 @@ def test_sampled_rfm_edges_stay_close_to_exact(spark, small_dir):
     orders = cleaning.clean_orders(*(read_table(spark, small_dir, t) for t in ("orders_raw", "products_raw", "category_list")))
     metrics = rfm.rfm_metrics(orders).checkpoint(eager=True)
     exact = rfm.rfm_scores(metrics)
-    sampled = approx.approx_rfm_scores(metrics, sample_rows=400)
+    sampled = approx.approx_rfm_scores(metrics)
     joined = sampled.alias("a").join(exact.alias("e"), "customer_id")
     for s in ("r_score", "f_score", "m_score"):
         stats = joined.agg(
             F.avg((F.col(f"a.{s}") == F.col(f"e.{s}")).cast("double")).alias("same"),
             F.max(F.abs(F.col(f"a.{s}") - F.col(f"e.{s}"))).alias("diff"),
         ).first()
-        assert stats.diff <= 1 and stats.same >= 0.8
+        assert stats.diff <= 1 and stats.same >= 0.95
 
 
 def test_churn_model_beats_chance_on_held_out_customers(spark, tmp_path):
@@ -141,3 +142,30 @@ def test_forecast_covers_six_months_per_category(spark, small_dir):
     per_cat = {r[0]: r[1] for r in fc.groupBy("category").count().collect()}
     assert set(per_cat.values()) == {6}
     assert fc.where("forecast_revenue < 0").count() == 0
+
+
+def test_future_dated_order_closes_no_earlier_day(spark, small_dir, tmp_path):
+    tables = [read_table(spark, small_dir, t) for t in ("products_raw", "category_list")]
+    raw = read_table(spark, small_dir, "orders_raw")
+    future = F.when(F.col("order_id") == raw.orderBy("ingested_at").first().order_id, "2034-05-05").otherwise(F.col("order_date"))
+    orders = raw.withColumn("order_date", future).orderBy("ingested_at").collect()
+    totals = []
+    for name, cuts in (("one", [0, len(orders)]), ("many", [0, 900, 2000, 3000, len(orders)])):
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            part = spark.createDataFrame(orders[start:end], raw.schema)
+            part.coalesce(1).write.mode("append").parquet(str(tmp_path / name / "in"))
+        sink = st.KeyedUpdates(str(tmp_path / name / "table"), ["counted_day", "order_date", "category"])
+        stream = st.order_stream(spark, str(tmp_path / name / "in"), max_files_per_trigger=1)
+        st.stream_daily_category_orders(stream, *tables, sink, str(tmp_path / name / "late"), str(tmp_path / name / "state"))
+        totals.append(sorted(map(str, st.daily_totals(spark, sink).collect())))
+    assert totals[0] == totals[1]
+
+
+def test_csv_keeps_line_breaks_quotes_and_backslashes(spark, tmp_path):
+    # Awkward values made up for the test.
+    rows = spark.createDataFrame([("a\nb", 'say "x", y'), ("\r", "back\\slash\\"), (" c ", '\\"'), ("d\r\ne", None)], "x string, y string")
+    export.write_headerless_csv(rows, str(tmp_path / "plain"))
+    export.write_csv_with_header(rows, str(tmp_path / "header"))
+    expected = sorted(map(str, rows.collect()))
+    assert sorted(map(str, export.read_headerless_csv(spark, str(tmp_path / "plain"), rows.schema).collect())) == expected
+    assert sorted(map(str, export.read_csv_with_header(spark, str(tmp_path / "header"), rows.schema).collect())) == expected

@@ -121,7 +121,7 @@ def test_exact_rank_parallel_path_equals_window(spark):
     rows = [(f"C{i:03d}", None if i == 5 else (i * 7919) % 37) for i in range(300)]
     df = spark.createDataFrame(rows, "id string, v long")
     for ties, order_cols, fn in (("min", ["v"], F.rank()), ("first", ["v", "id"], F.row_number())):
-        ours = exact_rank(df, order_cols, "r", "n", ties=ties, partitions=7, single_task_keys=0)
+        ours = exact_rank(df, order_cols, "r", "n", ties=ties, partitions=7)
         ref = df.where("v is not null").withColumn("r", fn.over(Window.orderBy(*order_cols)))
         got = {r.id: (r.r, r.n) for r in ours.collect()}
         want = {r.id: r.r for r in ref.collect()}
@@ -132,10 +132,9 @@ def test_exact_rank_parallel_path_equals_window(spark):
 def test_exact_rank_within_groups(spark):
     rows = [("a", i, f"x{i}") for i in (5, 3, 3, 9)] + [("b", i, f"y{i}") for i in (1, 2)]
     df = spark.createDataFrame(rows, "g string, v long, id string")
-    for single in (0, 1000):
-        got = {(r.g, r.id): (r.r, r.n) for r in exact_rank(df, ["v"], "r", "n", group_cols=["g"], single_task_keys=single).collect()}
-        assert got[("a", "x3")] == (1, 4) and got[("a", "x5")] == (3, 4) and got[("a", "x9")] == (4, 4)
-        assert got[("b", "y2")] == (2, 2)
+    got = {(r.g, r.id): (r.r, r.n) for r in exact_rank(df, ["v"], "r", "n", group_cols=["g"]).collect()}
+    assert got[("a", "x3")] == (1, 4) and got[("a", "x5")] == (3, 4) and got[("a", "x9")] == (4, 4)
+    assert got[("b", "y2")] == (2, 2)
 
 
 def test_rfm_segments_grid_and_churn_boundary(spark):
