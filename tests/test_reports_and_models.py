@@ -8,7 +8,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from orderlens.operators import approx, identity, rfm
+from orderlens.operators import approx, identity, models, rfm
+from orderlens.operators.cleaning import identified_valid_orders
 from orderlens.plans import approx_jobs, behavior_jobs, cohort_jobs, dashboard, model_jobs, table_jobs
 from orderlens.plans.inputs import customers_clean, orders_clean
 from tests.conftest import assert_same_rows
@@ -194,6 +195,17 @@ def test_lifetime_value_is_one_bounded_row_per_buyer(spark, small_dir):
     assert bad.count() == 0
 
 
+def test_lifetime_value_foresees_the_next_half_year(spark, small_dir):
+    orders = orders_clean(spark, small_dir.replace("sf0.001", "sf0.01"))
+    start = dt.date(2025, 6, 30)
+    foreseen = models.customer_lifetime_value(orders, as_of=start, horizon_days=180)
+    later = identified_valid_orders(orders).where(F.col("order_date").between(start + dt.timedelta(days=1), start + dt.timedelta(days=180)))
+    counted = later.join(foreseen, "customer_id", "left_semi").groupBy("customer_id").count()
+    actual, most = counted.agg(F.sum("count"), F.max("count")).first()
+    expected, highest = foreseen.agg(F.sum("expected_orders"), F.max("expected_orders")).first()
+    assert abs(expected - actual) <= 0.25 * actual and highest <= most
+
+
 def test_identity_resolution_links_suffix_case_and_spaces(spark):
     # Made-up signup records for the test.
     rows = [
