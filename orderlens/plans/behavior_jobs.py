@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import behavior
+from orderlens.operators import baskets, behavior
 from orderlens.plans.inputs import customers_clean, orders_clean
 
 
@@ -42,3 +42,7 @@ def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.repeat_rate_by_channel(orders_clean(spark, data_dir), customers_clean(spark, data_dir))
+
+
+def basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.basket_affinity(orders_clean(spark, data_dir))
