@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import WINDOW, _powers, find_words, mix, small_batches, text_bytes
+from orderlens.llm.words import WINDOW, find_words, mix, power_table, small_batches, text_bytes
 
 #: Bytes that decide on a cut, and the words between cuts on average.
 GEAR_BYTES = 16
@@ -33,7 +33,7 @@ _ARROW_CHUNKS = pa.schema([
     ("key", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("words", pa.int32()), ("before", pa.int16()), ("after", pa.int16()),
 ])
 _GEAR = (mix(np.arange(1000, 1256, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
-_FACTORS = _powers(WINDOW, 0xD1342543DE82EF95)
+_FACTORS = power_table(WINDOW, 0xD1342543DE82EF95)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:

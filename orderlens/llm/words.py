@@ -37,14 +37,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(_LOWERED.astype(np.uint64) + np.uint64(1))
 
 
-def _powers(n: int, base: int) -> np.ndarray:
+def power_table(n: int, base: int) -> np.ndarray:
+    """Powers of a base from 0 to ``n`` - 1, modulo 2 to the 64."""
     steps = np.full(n, base % (1 << 64), dtype=np.uint64)
     steps[:1] = 1
     return np.multiply.accumulate(steps)
 
 
-_POWERS = _powers(WINDOW, _BASE)
-_INVERSES = _powers(WINDOW, pow(_BASE, -1, 1 << 64))
+_POWERS = power_table(WINDOW, _BASE)
+_INVERSES = power_table(WINDOW, pow(_BASE, -1, 1 << 64))
 
 
 class Words(NamedTuple):
@@ -106,8 +107,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
         final[borders - 1] = inside[borders - 1]
         starts, ends = np.flatnonzero(first), np.flatnonzero(final) + 1
         fits = n <= WINDOW
-        powers = _POWERS[:n] if fits else _powers(n, _BASE)
-        inverses = _INVERSES if fits else _powers(n, pow(_BASE, -1, 1 << 64))
+        powers = _POWERS[:n] if fits else power_table(n, _BASE)
+        inverses = _INVERSES if fits else power_table(n, pow(_BASE, -1, 1 << 64))
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[data[position : position + n]] * powers, out=sums[1:])
         parts.append((starts + position, ends + position, mix((sums[ends] - sums[starts]) * inverses[starts])))
