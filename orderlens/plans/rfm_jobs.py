@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import rfm
 from orderlens.plans.inputs import orders_clean
-from orderlens.plans.workspace import run_dir
+from orderlens.plans.workspace import table_dir
 from orderlens.sources.export import read_csv_with_header, write_csv_with_header
+from orderlens.sources.published import publish
 from orderlens.sources.schemas import RFM_OUTPUT
 
 
@@ -18,14 +19,13 @@ def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_rfm(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Score customers and write them as CSV with a header to a new folder."""
+    """Score customers and write them as CSV with a header, in place of the export of an earlier run."""
     table = rfm.rfm_table(orders_clean(spark, data_dir))
-    write_csv_with_header(table, out_dir)
-    return read_csv_with_header(spark, out_dir, RFM_OUTPUT)
+    return read_csv_with_header(spark, publish(spark, out_dir, lambda to: write_csv_with_header(table, to)), RFM_OUTPUT)
 
 
 def rfm_churn_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_rfm(spark, data_dir, run_dir(spark, "rfm_churn_export"))
+    return export_rfm(spark, data_dir, table_dir(spark, "rfm_churn_export"))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

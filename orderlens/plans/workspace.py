@@ -34,3 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_dir(spark: SparkSession, name: str) -> str:
+    """Folder under the shared folder of a table that every run of a job appends to or replaces."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}"

@@ -1,0 +1,42 @@
+"""Tables that a later run replaces while earlier readers go on.
+
+Each run writes a folder of its own under ``versions`` and records it under
+``published`` once it is complete. The newest record names the current version,
+so readers never meet half a table, and no run deletes what another one wrote.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def new_version() -> str:
+    """A name that sorts after those given before."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, table_dir: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder, make it the current version and return it."""
+    version = new_version()
+    folder = f"{table_dir}/versions/{version}"
+    write(folder)
+    record = spark.range(1).select(F.lit(version).alias("version")).coalesce(1)
+    record.write.mode("append").parquet(f"{table_dir}/published")
+    return folder
+
+
+def current_version(spark: SparkSession, table_dir: str) -> str:
+    """Folder of the version published last."""
+    records = spark.read.schema("version string").parquet(f"{table_dir}/published")
+    return f"{table_dir}/versions/{records.agg(F.max('version')).first()[0]}"
+
+
+def publish_table(df: DataFrame, table_dir: str) -> DataFrame:
+    """Replace the Parquet table in ``table_dir`` and return its new version."""
+    folder = publish(df.sparkSession, table_dir, lambda path: df.write.parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -33,7 +33,7 @@ def test_ingest_quarantines_records_that_fail_the_schema(spark, tmp_path):
     )
     result = land(spark, str(src), ORDERS_RAW, str(tmp_path / "landed"), str(tmp_path / "q"), fmt="csv")
     assert (result.input_rows, result.landed_rows, result.quarantined_rows) == (4, 2, 2)
-    bad = {r.failed_columns for r in result.quarantine.collect()}
+    bad = {r.reason for r in result.quarantine.collect()}
     assert bad == {"quantity", "unit_price"}
     assert all(r.source_file.endswith("orders.csv") for r in result.quarantine.collect())
     landed = {r.order_id: r for r in result.landed.collect()}
