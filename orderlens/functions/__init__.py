@@ -13,6 +13,7 @@ from orderlens.functions.expressions import (
     ratio,
     round_half_even,
     round_half_up,
+    utc_date,
 )
 
 __all__ = [
@@ -28,4 +29,5 @@ __all__ = [
     "ratio",
     "round_half_even",
     "round_half_up",
+    "utc_date",
 ]

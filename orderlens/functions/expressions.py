@@ -64,6 +64,11 @@ def category_key(c: str | Column) -> Column:
     return F.upper(F.replace(col_(c), F.lit(" "), F.lit("")))
 
 
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_(ts)) / F.lit(86400)).cast("int"))
+
+
 def month_string(d: str | Column) -> Column:
     """yyyy-MM text of a date; null for a null date."""
     return F.date_format(col_(d), "yyyy-MM")

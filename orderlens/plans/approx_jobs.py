@@ -25,5 +25,4 @@ def approx_reorder_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    metrics = rfm.rfm_metrics(orders_clean(spark, data_dir)).checkpoint(eager=True)
-    return approx.approx_rfm_scores(metrics)
+    return approx.approx_rfm_scores(rfm.rfm_metrics(orders_clean(spark, data_dir)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import baskets, behavior
+from orderlens.operators import baskets, behavior, lifecycle, signups
 from orderlens.plans.inputs import customers_clean, orders_clean
 
 
@@ -46,3 +46,23 @@ def repeat_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.basket_affinity(orders_clean(spark, data_dir))
+
+
+def customer_base_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.customer_base_movement(orders_clean(spark, data_dir))
+
+
+def churn_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.churn_threshold_backtest(orders_clean(spark, data_dir))
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.repurchase_curve(orders_clean(spark, data_dir))
+
+
+def festive_buyer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.festive_buyer_quality(orders_clean(spark, data_dir))
+
+
+def orders_with_signup_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.orders_with_signup_in_force(orders_clean(spark, data_dir), customers_clean(spark, data_dir))

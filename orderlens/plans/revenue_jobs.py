@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import revenue
+from orderlens.operators import cube, restatement, revenue
 from orderlens.plans.inputs import orders_clean
+from orderlens.plans.workspace import table_dir
+from orderlens.sources.published import publish_table
+from orderlens.sources.tables import read_table
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +61,12 @@ def guest_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_depth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.discount_depth_by_month(orders_clean(spark, data_dir))
+
+
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish_table(cube.revenue_cube(orders_clean(spark, data_dir)), table_dir(spark, "revenue_cube"))
+
+
+def restate_closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [read_table(spark, data_dir, name) for name in ("orders_raw", "products_raw", "category_list")]
+    return publish_table(restatement.restate_closed_months(*tables), table_dir(spark, "restated_months"))

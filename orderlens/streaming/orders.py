@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions import month_string, parse_mixed_date
+from orderlens.functions import month_string, parse_mixed_date, utc_date
 from orderlens.operators.cleaning import (
     ORDERS_CLEAN_SQL,
     clean_orders,
@@ -43,11 +43,6 @@ def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def utc_date(ts) -> F.Column:
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
-
-
 def _run(writer, checkpoint: str, once: bool):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
