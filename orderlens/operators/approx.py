@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import month_string
 from orderlens.operators.behavior import customer_date_counts
-from orderlens.operators.cleaning import identified_valid_orders, valid_orders
-from orderlens.operators.cohorts import orders_with_cohort
+from orderlens.operators.cleaning import identified_valid_orders
+from orderlens.operators.cohorts import active_months
 from orderlens.operators.ranking import exact_rank
 from orderlens.operators.rfm import QUANTILES
 from orderlens.plans.workspace import shared_dir
@@ -44,10 +44,7 @@ def cohort_activity_sketches(orders: DataFrame, customers: DataFrame, lg_k: int
     Sketches of separate order batches merge with ``merge_cohort_sketches``
     into the sketch of all orders.
     """
-    pairs = orders_with_cohort(orders, customers).where(
-        F.col("signup_month").isNotNull() & F.col("order_month").isNotNull()
-    )
-    return pairs.groupBy("signup_month", "months_since_signup").agg(
+    return active_months(orders, customers).groupBy("signup_month", "months_since_signup").agg(
         F.hll_sketch_agg("customer_id", lg_k).alias("sketch")
     )
 
@@ -74,16 +71,15 @@ def approx_cohort_activity(orders: DataFrame, customers: DataFrame) -> DataFrame
     return estimate_cohort_activity(cohort_activity_sketches(orders, customers))
 
 
-def approx_top_products(orders: DataFrame, min_share: float = 0.01) -> DataFrame:
+def approx_top_products(totals: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Products holding at least ``min_share`` of valid order rows, and always the best seller.
 
-    Rows are counted per product with map-side partial aggregation, one pass
-    over the orders; each task keeps one counter per product it sees. The
+    Takes the rows per category and product of ``product_totals``. The
     per-product table is checkpointed and the total derived from it, so the
     orders are not read twice.
     """
-    per_product = valid_orders(orders).groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    shared_dir(orders.sparkSession)
+    per_product = totals.groupBy("product_id").agg(F.sum("order_count").alias("_n"))
+    shared_dir(totals.sparkSession)
     per_product = per_product.checkpoint(eager=True)
     total = per_product.agg(F.sum("_n").alias("_total"), F.max("_n").alias("_most"))
     return (

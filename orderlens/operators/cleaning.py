@@ -64,8 +64,9 @@ def clean_orders(
     through after the clean ones.
 
     The catalogue join is left to the optimizer: the catalogue grows with
-    the business, so it is broadcast only when its statistics are small, and
-    adaptive execution splits the partition of a best-selling product.
+    the business, so it is broadcast only when its statistics are small. Reports
+    per product sum the orders before this join (see ``products``), so that a
+    best seller does not fill one task.
     """
     products = products_raw.select("product_id", F.col("price").alias("list_price"))
     dim = category_dimension(category_list)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import month_index, month_string, ratio, round_half_even
-from orderlens.operators.cleaning import with_clean_tables
+from orderlens.operators.cleaning import valid_orders, with_clean_tables
 from orderlens.plans.workspace import shared_dir
 
 PREVIEW_COHORTS = 8
@@ -25,20 +25,24 @@ def orders_with_cohort(orders: DataFrame, customers: DataFrame, keep: list | Non
     """Clean orders matched to clean customers on equal non-null ids.
 
     A customer id on several signup rows repeats the order once per row.
-    Both sides drop null ids before the shuffle, so guests never form a hot
-    partition; a customer with very many orders is split by adaptive
-    execution's skew-join handling.
     """
-    keep = list(keep or [])
-    o = orders.where(F.col("customer_id").isNotNull()).select(
-        "order_id", "customer_id", "order_date", *keep
-    )
+    keep = ["order_id", *(keep or [])]
+    matched = match_signups(orders.select("customer_id", "order_date", *keep), customers, keep)
+    order = ["order_id", "customer_id", "order_date", "signup_month", "order_month", "months_since_signup", "signup_channel"]
+    return matched.select(*order, *keep[1:])
+
+
+def match_signups(orders: DataFrame, customers: DataFrame, keep: list) -> DataFrame:
+    """Signup month and channel for rows with a customer and an order date.
+
+    Both sides drop null ids before the shuffle, so guests never form a hot partition.
+    """
+    o = orders.where(F.col("customer_id").isNotNull())
     c = customers.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "signup_date", F.col("acquisition_channel").alias("signup_channel")
     )
     joined = o.join(c, "customer_id", "inner")
     return joined.select(
-        "order_id",
         "customer_id",
         "order_date",
         month_string("signup_date").alias("signup_month"),
@@ -49,14 +53,23 @@ def orders_with_cohort(orders: DataFrame, customers: DataFrame, keep: list | Non
     )
 
 
-def _dated(pairs: DataFrame) -> DataFrame:
-    return pairs.where(F.col("signup_month").isNotNull() & F.col("order_month").isNotNull())
+def active_months(orders: DataFrame, customers: DataFrame, **sums: F.Column) -> DataFrame:
+    """Months in which known customers ordered, with their signup month and the sums of each month.
+
+    Orders are reduced to one row per customer and month before they meet the
+    signups, so neither many orders of a customer nor long histories are shuffled.
+    """
+    ordered = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    totals = [F.sum(c).alias(name) for name, c in sums.items()]
+    by_month = ordered.groupBy("customer_id", F.trunc("order_date", "month").alias("order_date"))
+    months = by_month.agg(*totals) if totals else by_month.agg(F.count(F.lit(1)).alias("order_rows"))
+    return match_signups(months, customers, list(sums)).where(F.col("signup_month").isNotNull())
 
 
 def cohort_activity(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct active customers per (signup month, offset)."""
     return (
-        _dated(orders_with_cohort(orders, customers))
+        active_months(orders, customers)
         .groupBy("signup_month", "months_since_signup")
         .agg(F.countDistinct("customer_id").alias("active_customers"))
     )
@@ -207,7 +220,7 @@ def weighted_retention_curve(orders: DataFrame, customers: DataFrame) -> DataFra
 def retention_by_channel(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Cohort retention split by the matched signup row's channel."""
     activity = (
-        _dated(orders_with_cohort(orders, customers))
+        active_months(orders, customers)
         .withColumnRenamed("signup_channel", "channel")
         .groupBy("channel", "signup_month", "months_since_signup")
         .agg(F.countDistinct("customer_id").alias("active_customers"))
@@ -228,13 +241,9 @@ def retention_by_channel(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def cohort_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Valid revenue per cohort cell and per cohort member."""
-    pairs = orders_with_cohort(
-        orders.where(F.col("is_bad_quantity") == 0), customers, keep=["gross_revenue"]
-    )
-    cells = (
-        _dated(pairs)
-        .groupBy("signup_month", "months_since_signup")
-        .agg(F.sum("gross_revenue").alias("total_revenue"))
+    months = active_months(valid_orders(orders), customers, revenue=F.col("gross_revenue"))
+    cells = months.groupBy("signup_month", "months_since_signup").agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("total_revenue")
     )
     sizes = cohort_sizes(customers)
     return cells.join(F.broadcast(sizes), "signup_month", "inner").select(

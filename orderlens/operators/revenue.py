@@ -164,13 +164,17 @@ def festive_uplift(orders: DataFrame, start=FESTIVE_START, end=FESTIVE_END) -> D
 
 
 def top_products_per_category(orders: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` highest-revenue products per category, ties sharing a rank.
+    """The ``k`` highest-revenue products per category of a clean orders table."""
+    return rank_products(valid_orders(orders).groupBy("category", "product_id").agg(*_revenue_aggs()), k)
+
+
+def rank_products(per_product: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` highest-revenue products per category from product totals, ties sharing a rank.
 
     The rank filter lets Spark keep only the top rows of each category on the
     map side of the shuffle, so a category with many products does not move
     all of them to one task.
     """
-    per_product = valid_orders(orders).groupBy("category", "product_id").agg(*_revenue_aggs())
     w = Window.partitionBy("category").orderBy(F.col("total_revenue").desc_nulls_last())
     return (
         per_product.withColumn("revenue_rank", F.rank().over(w))
@@ -229,15 +233,10 @@ def revenue_by_channel_month(orders: DataFrame) -> DataFrame:
     )
 
 
-def price_outlier_rate_by_product(orders: DataFrame) -> DataFrame:
-    """Products with at least one row charged above five times list price."""
+def price_outlier_rate_by_product(outliers: DataFrame) -> DataFrame:
+    """Products with at least one price outlier and their share, from ``price_outliers``."""
     return (
-        orders.groupBy("product_id")
-        .agg(
-            F.count(F.lit(1)).alias("order_rows"),
-            F.count_if(F.col("is_price_outlier") == 1).alias("outlier_rows"),
-        )
-        .where(F.col("outlier_rows") > 0)
+        outliers.where(F.col("outlier_rows") > 0)
         .withColumn("outlier_rate_pct", pct("outlier_rows", "order_rows"))
         .orderBy(F.col("outlier_rate_pct").desc(), "product_id")
     )

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import approx, rfm
+from orderlens.operators import approx, products, rfm
 from orderlens.plans.inputs import customers_clean, orders_clean
+from orderlens.sources.tables import RawTables
 
 
 def approx_monthly_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,8 @@ def approx_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_top_products(orders_clean(spark, data_dir))
+    raw = RawTables.read(spark, data_dir)
+    return approx.approx_top_products(products.product_totals(raw.orders_raw, raw.products_raw, raw.category_list))
 
 
 def approx_reorder_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cube, restatement, revenue
+from orderlens.operators import cube, products, restatement, revenue
 from orderlens.plans.inputs import orders_clean
 from orderlens.plans.workspace import table_dir
 from orderlens.sources.published import publish_table
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import RawTables
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,8 @@ def festive_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.top_products_per_category(orders_clean(spark, data_dir))
+    raw = RawTables.read(spark, data_dir)
+    return revenue.rank_products(products.product_totals(raw.orders_raw, raw.products_raw, raw.category_list))
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def revenue_by_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outlier_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.price_outlier_rate_by_product(orders_clean(spark, data_dir))
+    raw = RawTables.read(spark, data_dir)
+    return revenue.price_outlier_rate_by_product(products.price_outliers(raw.orders_raw, raw.products_raw))
 
 
 def guest_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +70,6 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = [read_table(spark, data_dir, name) for name in ("orders_raw", "products_raw", "category_list")]
-    return publish_table(restatement.restate_closed_months(*tables), table_dir(spark, "restated_months"))
+    raw = RawTables.read(spark, data_dir)
+    months = restatement.restate_closed_months(raw.orders_raw, raw.products_raw, raw.category_list)
+    return publish_table(months, table_dir(spark, "restated_months"))
