@@ -24,7 +24,7 @@ def identity_key(customer_id="customer_id") -> F.Column:
 def resolve_identities(customers_raw: DataFrame, close_days: int = CLOSE_SIGNUP_DAYS) -> DataFrame:
     """One row per signup record with its ``identity_id`` and link grade.
 
-    ``link`` is 'anchor' for the group's earliest record (ties by raw id),
+    ``link`` is 'anchor' for the group's earliest record (ties by raw id, then city and channel),
     'same_record' for an exact repeat of another record in the group,
     'strong' when city (case and outer spaces ignored) agrees with the
     anchor or is missing on either side and the signup came within
@@ -35,6 +35,7 @@ def resolve_identities(customers_raw: DataFrame, close_days: int = CLOSE_SIGNUP_
         {
             "identity_id": identity_key(),
             "_city": F.upper(F.trim(F.col("city"))),
+            "_record": F.struct("city", "acquisition_channel"),
         }
     )
     # The anchor of each identity is found with a min over a struct, which
@@ -43,10 +44,10 @@ def resolve_identities(customers_raw: DataFrame, close_days: int = CLOSE_SIGNUP_
         keyed.where(F.col("identity_id").isNotNull())
         .groupBy("identity_id")
         .agg(
-            # Dated records first, then the earliest date, then the raw id.
-            F.min(F.struct(F.col("signup_date").isNull().alias("_undated"), "signup_date", "customer_id", "_city")).alias(
-                "_a"
-            ),
+            # Dated records first, then the earliest date, then the raw id and the rest of the record.
+            F.min(
+                F.struct(F.col("signup_date").isNull().alias("_undated"), "signup_date", "customer_id", "_city", "_record")
+            ).alias("_a"),
             F.count(F.lit(1)).alias("identity_records"),
         )
         .select(
@@ -55,6 +56,7 @@ def resolve_identities(customers_raw: DataFrame, close_days: int = CLOSE_SIGNUP_
             F.col("_a.signup_date").alias("_anchor_date"),
             F.col("_a.customer_id").alias("_anchor_id"),
             F.col("_a._city").alias("_anchor_city"),
+            F.col("_a._record").alias("_anchor_record"),
         )
     )
     joined = keyed.join(anchors, "identity_id", "left")
@@ -62,7 +64,11 @@ def resolve_identities(customers_raw: DataFrame, close_days: int = CLOSE_SIGNUP_
     same_city = F.col("_city").isNull() | F.col("_anchor_city").isNull() | (F.col("_city") == F.col("_anchor_city"))
     close = F.abs(F.datediff("signup_date", "_anchor_date")) <= close_days
     first_copy = F.row_number().over(repeat_w.orderBy(F.lit(1))) == 1
-    is_anchor = (F.col("customer_id") == F.col("_anchor_id")) & F.col("signup_date").eqNullSafe(F.col("_anchor_date"))
+    is_anchor = (
+        (F.col("customer_id") == F.col("_anchor_id"))
+        & F.col("signup_date").eqNullSafe(F.col("_anchor_date"))
+        & (F.col("_record") == F.col("_anchor_record"))
+    )
     link = (
         F.when(F.col("identity_id").isNull(), F.lit(None))
         .when(~first_copy, F.lit("same_record"))

@@ -1,17 +1,12 @@
 """Incremental upsert of raw order batches into the clean orders table.
 
 Raw order lines arrive in batches by ``ingested_at``; a re-sent order must
-replace its earlier version. The table is kept merge-on-read:
-
-- each batch's latest version per ``order_id`` is written to its own log
-  partition ``log/batch_id=N`` (a rerun overwrites the same partition, so it
-  changes nothing);
-- a progress marker ``_progress/batch_id=N`` is written only after the log
-  partition is complete, so a restart knows exactly which batches landed;
-- the clean table is the latest version of each order over all committed
-  log partitions, cleaned like the batch clean table. Because the latest
-  version is chosen by ``ingested_at``, batch boundaries and replay order do
-  not matter, and two versions of one order never coexist.
+replace its earlier version. Each batch's latest version per ``order_id`` goes to
+a batch log, and its number is recorded once it is complete, so a restart neither
+loses nor repeats a batch. ``merge`` folds the log into one version per order and
+writes the clean table anew; a stop before its end leaves the earlier table in use.
+Because the latest version is chosen by ``ingested_at``, batch boundaries do not
+matter, and two versions of one order never coexist.
 """
 
 from __future__ import annotations
@@ -23,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import ORDERS_CLEAN_SQL, clean_orders
+from orderlens.sources.batch_log import BatchLog
+from orderlens.sources.published import publish_table
 from orderlens.sources.schemas import ORDERS_RAW
 
 log = logging.getLogger(__name__)
@@ -44,52 +41,62 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 
 class OrdersUpsert:
-    """Merge-on-read clean orders table under ``table_dir``."""
+    """Clean orders table under ``table_dir``, fed by batches whose numbers grow."""
 
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
         self.table_dir = table_dir.rstrip("/")
-        self.log_dir = f"{self.table_dir}/log"
-        self.progress_dir = f"{self.table_dir}/_progress"
+        self.log = BatchLog(f"{self.table_dir}/log")
+        self.progress_dir = f"{self.table_dir}/progress"
 
-    def committed_batches(self) -> set[int]:
+    def last_batch(self) -> int | None:
+        """Number of the last complete batch."""
         try:
-            rows = self.spark.read.parquet(self.progress_dir).select("batch_id").distinct().collect()
+            return self.spark.read.parquet(self.progress_dir).agg(F.max("batch_id")).first()[0]
         except AnalysisException:
-            return set()
-        return {int(r[0]) for r in rows}
+            return None
 
     def apply_batch(self, batch_id: int, raw_batch: DataFrame) -> bool:
-        """Land one batch; returns False when it was already committed."""
-        if batch_id in self.committed_batches():
+        """Log one batch; returns False when it was complete already."""
+        last = self.last_batch()
+        if last is not None and batch_id <= last:
             log.info("batch %s already committed; nothing to do", batch_id)
             return False
-        latest_versions(raw_batch).write.mode("overwrite").parquet(f"{self.log_dir}/batch_id={batch_id}")
-        marker = self.spark.range(1).select(F.lit(batch_id).alias("committed"))
-        marker.write.mode("overwrite").parquet(f"{self.progress_dir}/batch_id={batch_id}")
+        self.log.write(latest_versions(raw_batch), batch_id)
+        done = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).coalesce(1)
+        done.write.mode("append").parquet(self.progress_dir)
         return True
 
     def latest_raw(self) -> DataFrame:
-        """Latest raw version of every order over the committed batches."""
-        committed = sorted(self.committed_batches())
-        if not committed:
+        """Latest raw version of every order over the complete batches."""
+        last = self.last_batch()
+        if last is None:
             return self.spark.createDataFrame([], ORDERS_RAW)
-        logged = self.spark.read.parquet(self.log_dir).where(F.col("batch_id").isin(committed))
-        return latest_versions(logged.select(*ORDERS_RAW.fieldNames()))
+        return latest_versions(self.log.rows(self.spark, before=last + 1).select(*ORDERS_RAW.fieldNames()))
 
-    def clean_table(self, products_raw: DataFrame, category_list: DataFrame) -> DataFrame:
-        return clean_orders(self.latest_raw(), products_raw, category_list)
+    def merge(self, products_raw: DataFrame, category_list: DataFrame) -> DataFrame:
+        """Fold all complete batches and replace the clean table; returns its new version."""
+        last = self.last_batch()
+        if last is not None:
+            self.log.fold(self.latest_raw(), last)
+        return publish_table(clean_orders(self.latest_raw(), products_raw, category_list), f"{self.table_dir}/orders_clean")
 
 
 def half_year_batches(orders_raw: DataFrame) -> list[tuple[int, F.Column]]:
     """Batch filters by half-year of ``ingested_at``, in arrival order.
 
-    Only the distinct half-years, a number bounded by the calendar, reach
-    the driver.
+    The filters are ranges of the column itself, which Parquet readers use to
+    skip data. Only the first and last arrival reach the driver.
     """
-    half = (F.year("ingested_at") * 2 + (F.month("ingested_at") > 6).cast("int")).alias("_half")
-    halves = sorted(int(r[0]) for r in orders_raw.select(half).distinct().collect())
-    return [(h, (F.year("ingested_at") * 2 + (F.month("ingested_at") > 6).cast("int")) == h) for h in halves]
+    half = F.year("ingested_at") * 2 + (F.month("ingested_at") > 6).cast("int")
+    first, last = orders_raw.agg(F.min(half), F.max(half)).first()
+    if first is None:
+        return []
+
+    def start(n: int) -> F.Column:
+        return F.lit(f"{n // 2:04d}-{'07' if n % 2 else '01'}-01").cast("timestamp")
+
+    return [(n, (F.col("ingested_at") >= start(n)) & (F.col("ingested_at") < start(n + 1))) for n in range(first, last + 1)]
 
 
 _VERSION_ORDER = ", ".join(

@@ -1,0 +1,61 @@
+"""Tables that arrive batch by batch and are folded into a base from time to time.
+
+Every batch has a partition of its own, so writing one again changes nothing.
+Folding writes the merged table as a new base, which then stands for all batches
+up to its own; a reader takes the base and the few batches after it. A stop while
+folding leaves the earlier base in use.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlens.sources.published import current_version, publish
+
+#: Batches after which a log is folded.
+FOLD_EVERY = 32
+
+
+class BatchLog:
+    """Rows of numbered batches under ``path``; numbers grow from one batch to the next."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.path}/batches/batch_id={batch_id}")
+
+    def folded_to(self, spark: SparkSession) -> tuple[str, int] | None:
+        """Folder of the current base and the last batch in it; None before the first fold."""
+        try:
+            base = current_version(spark, f"{self.path}/base")
+        except AnalysisException:
+            return None
+        return base, spark.read.parquet(f"{base}/last_batch").first()[0]
+
+    def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """Rows of the base and of later batches with their ``batch_id``, optionally only batches ``before`` one."""
+        base = self.folded_to(spark)
+        try:
+            recent = spark.read.parquet(f"{self.path}/batches").withColumn("batch_id", F.col("batch_id").cast("long"))
+        except AnalysisException:
+            return None
+        if before is not None:
+            recent = recent.where(F.col("batch_id") < before)
+        if base is None:
+            return recent
+        folder, last = base
+        folded = spark.read.parquet(f"{folder}/rows").withColumn("batch_id", F.lit(last).cast("long"))
+        return folded.unionByName(recent.where(F.col("batch_id") > last))
+
+    def fold(self, merged: DataFrame, last_batch: int) -> None:
+        """Make ``merged``, the table as of ``last_batch``, the new base."""
+        spark = merged.sparkSession
+
+        def write(folder: str) -> None:
+            merged.write.parquet(f"{folder}/rows")
+            spark.range(1).select(F.lit(last_batch).cast("long").alias("last_batch")).coalesce(1).write.parquet(f"{folder}/last_batch")
+
+        publish(spark, f"{self.path}/base", write)

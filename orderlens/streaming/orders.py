@@ -9,15 +9,17 @@ repeats rows:
   file sink, whose commit log makes each micro-batch exactly-once;
 - keyed results (monthly revenue, customer recency, daily category orders)
   keep their state in Spark's state store and write each micro-batch's
-  updated keys to ``updates/batch_id=N``. A replayed batch overwrites its own
-  partition, and the current table is the latest update of every key;
-- de-duplication writes each batch's first versions to ``batch_id=N`` and
+  updated keys to a batch log. A replayed batch overwrites its own partition,
+  and the current table is the latest update of every key;
+- de-duplication writes each batch's first versions to such a log and
   remembers emitted order ids by reading the output itself.
+
+Batch logs are folded into a base table every few batches, so reading them does
+not grow with the number of batches.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from orderlens.operators.cleaning import (
     valid_orders,
     with_clean_tables,
 )
+from orderlens.sources.batch_log import FOLD_EVERY, BatchLog
 from orderlens.sources.schemas import ORDERS_RAW
 
 CLOSE_AFTER_DAYS = 30
@@ -57,18 +60,20 @@ def _append_parquet(df: DataFrame, out: str, checkpoint: str, once: bool):
 
 
 class KeyedUpdates:
-    """Sink of keyed results: each micro-batch's updated keys in their own
-    partition, read back as the latest update per key."""
+    """Sink of keyed results: the updated keys of each micro-batch, read back as the latest update per key."""
 
-    def __init__(self, path: str, keys: list[str]):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, keys: list[str], fold_every: int = FOLD_EVERY):
+        self.log = BatchLog(path)
         self.keys = keys
+        self.fold_every = fold_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/updates/batch_id={batch_id}")
+        self.log.write(batch, batch_id)
+        if (batch_id + 1) % self.fold_every == 0:
+            self.log.fold(self.current(batch.sparkSession), batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        updates = spark.read.parquet(f"{self.path}/updates")
+        updates = self.log.rows(spark)
         values = [c for c in updates.columns if c not in self.keys and c != "batch_id"]
         latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
         return updates.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -179,16 +184,10 @@ def daily_totals(spark: SparkSession, sink: KeyedUpdates) -> DataFrame:
 class FirstArrivals:
     """Output of de-duplication: one row per order id, at its first arrival."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = FOLD_EVERY):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _emitted_ids(self, except_batch: int) -> DataFrame | None:
-        try:
-            out = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-        return out.where(F.col("batch_id") != except_batch).select("order_id")
+        self.log = BatchLog(path)
+        self.fold_every = fold_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the earliest version of each new order id in this batch.
@@ -204,13 +203,15 @@ class FirstArrivals:
         first = batch.groupBy("order_id").agg(earliest).select(
             "order_id", *[F.col(f"_v.{c}").alias(c) for c in others], F.col("_v.ingested_at").alias("ingested_at")
         )
-        emitted = self._emitted_ids(batch_id)
+        emitted = self.log.rows(self.spark, before=batch_id)
         if emitted is not None:
-            first = first.join(emitted, "order_id", "left_anti")
-        first.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+            first = first.join(emitted.select("order_id"), "order_id", "left_anti")
+        self.log.write(first, batch_id)
+        if (batch_id + 1) % self.fold_every == 0:
+            self.log.fold(self.current(), batch_id)
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*ORDERS_RAW.fieldNames())
+        return self.log.rows(self.spark).select(*ORDERS_RAW.fieldNames())
 
 
 def stream_dedupe_orders(stream: DataFrame, sink: FirstArrivals, checkpoint: str, once=True):
