@@ -241,3 +241,34 @@ def test_dashboard_refresh_writes_every_table(spark, small_dir, tmp_path):
     assert {"executive_kpis", "monthly_revenue", "revenue_by_category", "segment_distribution"} <= names
     heatmap = next(r["rows"] for r in written if r["table_name"] == "retention_heatmap")
     assert heatmap == cohort_jobs.cohort_sizes(spark, small_dir).count()
+
+
+def test_forecast_beats_last_year_on_a_held_out_half_year(spark, small_dir):
+    orders = orders_clean(spark, small_dir.replace("sf0.001", "sf0.01")).where(F.col("order_date") <= "2026-06-30")
+    monthly = models.monthly_category_revenue(orders).select("category", F.col("t").cast("int"), "revenue").collect()
+    revenue = {(r.category, r.t): r.revenue for r in monthly}
+    foreseen = models.revenue_forecast(orders.where(F.col("order_date") <= "2025-12-31")).collect()
+    error = last_year = total = 0.0
+    for r in foreseen:
+        t = int(r.forecast_month[:4]) * 12 + int(r.forecast_month[5:]) - 1
+        actual = revenue.get((r.category, t), 0.0)
+        error += abs(r.forecast_revenue - actual)
+        last_year += abs(revenue.get((r.category, t - 12), 0.0) - actual)
+        total += actual
+    assert error < last_year and error / total < 0.45
+
+
+def test_an_identity_has_one_anchor(spark):
+    # Made-up signups of one id and date in two cities, one of them twice.
+    rows = [("C1", "Web", "Pune", "2025-01-05"), ("C1", "Web", "Delhi", "2025-01-05"), ("C1", "Web", "Delhi", "2025-01-05")]
+    signups = spark.createDataFrame(rows, "customer_id string, acquisition_channel string, city string, signup_date string")
+    resolved = identity.resolve_identities(signups.withColumn("signup_date", F.to_date("signup_date")))
+    assert sorted((r.city, r.link) for r in resolved.collect()) == [("Delhi", "anchor"), ("Delhi", "same_record"), ("Pune", "weak")]
+
+
+def test_a_missing_city_counts_only_without_a_known_one(spark):
+    scored = spark.createDataFrame([("C1", "Lost"), ("C2", "Lost"), ("C3", "Lost")], "customer_id string, segment string")
+    signups = [("C1", 0, " pune"), ("C1", 0, None), ("C1", 0, "Delhi"), ("C2", 0, None), ("C3", 1, "Pune")]
+    customers = spark.createDataFrame(signups, "customer_id string, is_duplicate_signup int, city string")
+    got = {(r.city, r.customer_count) for r in rfm.segment_by_city(scored, customers).collect()}
+    assert got == {("PUNE", 1), ("DELHI", 1), (None, 2)}
