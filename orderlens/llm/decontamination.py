@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import find_words, shingle_hashes, small_batches, text_bytes
+from orderlens.llm.words import find_words, small_batches, text_bytes
 
 #: Words in a seed, and the fewest in a marked run.
 SEED_WORDS = 5
