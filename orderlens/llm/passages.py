@@ -1,76 +1,93 @@
-"""Substring deduplication by content-defined chunks.
-
-A gear hash rolls over the bytes of a text, and wherever it falls below a
-limit at the end of a word, a chunk ends. Cuts depend on the last few bytes
-alone, so a passage falls into the same chunks in every document, whatever
-was inserted before it. Chunks are compared by digest over all documents, and
-neighbouring chunks that occur elsewhere join into repeated passages.
+"""Substring deduplication, exact to the word.
+
+A passage is a run of 50 words or more that also stands in another document.
+To find the documents that may share one, each is sampled by winnowing: of all
+runs of 20 words that start within reach of a 50-word window, the one with the
+smallest hash is kept. Equal windows keep the same run, so no shared passage is
+missed. Only around runs that several documents keep are all windows of 50 words
+then compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import WINDOW, find_words, mix, power_table, small_batches, text_bytes
+from orderlens.llm.words import Words, find_words, mix, small_batches, text_bytes
 
-#: Bytes that decide on a cut, and the words between cuts on average.
-GEAR_BYTES = 16
-CHUNK_WORDS = 4
 #: Words of a passage that counts.
 PASSAGE_WORDS = 50
-#: Words that must lie in whole repeated chunks. The chunks at a passage's ends are cut off by
-#: other text; 99.7 % of the passages of 50 words keep so many, and nearly all longer ones.
-WHOLE_WORDS = 20
-
-#: A chunk of a document, its first word and size, and the sizes of its neighbours, which count up to PASSAGE_WORDS.
-CHUNKS = "key long, digest long, start int, words int, before short, after short"
-_ARROW_CHUNKS = pa.schema([
-    ("key", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("words", pa.int32()), ("before", pa.int16()), ("after", pa.int16()),
-])
-_GEAR = (mix(np.arange(1000, 1256, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
-_FACTORS = power_table(WINDOW, 0xD1342543DE82EF95)
-
-
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """16-bit gear hash of the last 16 bytes at every byte: each byte's value, shifted by its distance."""
-    total, reach = _GEAR[data], 1
-    while reach < GEAR_BYTES:
-        total[reach:] += total[:-reach] << np.uint16(reach)
-        reach *= 2
-    return total
-
-
-def chunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of :data:`CHUNKS` for Arrow batches with ``key`` and ``text``; start and words count words."""
+#: Words of a sampled run, and the places at which one can start within a passage of PASSAGE_WORDS.
+SAMPLE_WORDS = 20
+PLACES = PASSAGE_WORDS - SAMPLE_WORDS + 1
+
+#: A run of words of a document: its first word and its digest.
+RUNS = "key long, start int, digest long"
+_ARROW_RUNS = pa.schema([("key", pa.int64()), ("start", pa.int32()), ("digest", pa.int64())])
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each word on, as long as so many follow."""
+    n = max(0, len(hashes) - size + 1)
+    runs = np.zeros(n, dtype=np.uint64)
+    for i, factor in enumerate(mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)):
+        runs += hashes[i : i + n] * factor
+    return mix(runs)
+
+
+def slide(values: np.ndarray, width: int, pick: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Smallest or largest, as ``pick`` tells, of the ``width`` values from each one on."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = pick(values[:-step], values[step:])
+        reach += step
+    return values
+
+
+def whole_windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Text of every word, and whether the PASSAGE_WORDS words from it on are all of that text."""
+    texts = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    return texts, texts[: 1 - PASSAGE_WORDS] == texts[PASSAGE_WORDS - 1 :]
+
+
+def run_rows(keys: pa.Array, words: Words, texts: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """Rows of :data:`RUNS` for the runs that start at the words ``at``."""
+    owner = texts[at]
+    return pa.RecordBatch.from_arrays([
+        keys.take(pa.array(owner)), pa.array((at - words.bounds[owner]).astype(np.int32)), pa.array(hashes[at].view(np.int64)),
+    ], schema=_ARROW_RUNS)
+
+
+def sample_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sampled runs of SAMPLE_WORDS words of texts with a ``key``; each window of PASSAGE_WORDS words holds one."""
     for batch in small_batches(batches, "text", 1 << 20):
-        data, offsets = text_bytes(batch.column("text"))
-        words = find_words(data, offsets)
-        n = len(words.hashes)
-        if not n:
+        words = find_words(*text_bytes(batch.column("text")))
+        if len(words.hashes) < PASSAGE_WORDS:
             continue
-        texts = np.repeat(np.arange(batch.num_rows), np.diff(words.bounds))
-        full = words.ends - offsets[texts] >= GEAR_BYTES
-        last = full & (gear_hashes(data)[words.ends - 1] < (1 << 16) // CHUNK_WORDS)
-        last[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
-        ends = np.flatnonzero(last) + 1
-        starts = np.concatenate([[0], ends[:-1]])
-        sizes = ends - starts
-        places = np.arange(n) - np.repeat(starts, sizes)
-        digests = mix(np.add.reduceat(words.hashes * _FACTORS[places % WINDOW], starts) + sizes.astype(np.uint64))
-        owner = texts[starts]
-        near = np.concatenate([[0], np.minimum(sizes, PASSAGE_WORDS), [0]])
-        before = np.where(starts == words.bounds[owner], 0, near[:-2])
-        after = np.where(ends == words.bounds[owner + 1], 0, near[2:])
-        yield pa.RecordBatch.from_arrays([
-            batch.column("key").take(pa.array(owner)), pa.array(digests.view(np.int64)),
-            pa.array((starts - words.bounds[owner]).astype(np.int32)), pa.array(sizes.astype(np.int32)),
-            pa.array(before.astype(np.int16)), pa.array(after.astype(np.int16)),
-        ], schema=_ARROW_CHUNKS)
+        texts, whole = whole_windows(words)
+        hashes = run_hashes(words.hashes, SAMPLE_WORDS)
+        least = np.where(whole, slide(hashes, PLACES, np.minimum), np.uint64(0))
+        kept = slide(np.pad(least, PLACES - 1), PLACES, np.maximum) == hashes
+        yield run_rows(batch.column("key"), words, texts, np.flatnonzero(kept), hashes)
+
+
+def passage_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All windows of PASSAGE_WORDS words that hold one of the sampled runs that start at ``places``."""
+    for batch in small_batches(batches, "text", 1 << 20):
+        words = find_words(*text_bytes(batch.column("text")))
+        texts, whole = whole_windows(words)
+        places = batch.column("places")
+        at = places.flatten().to_numpy() + np.repeat(words.bounds[:-1], places.value_lengths().to_numpy())
+        near = np.zeros(len(texts) + 1, dtype=np.int64)
+        np.add.at(near, np.maximum(at - PLACES + 1, 0), 1)
+        np.add.at(near, at + 1, -1)
+        wanted = np.flatnonzero(whole & (np.cumsum(near)[: len(whole)] > 0))
+        yield run_rows(batch.column("key"), words, texts, wanted, run_hashes(words.hashes, PASSAGE_WORDS))
 
 
 def document_key() -> Column:
@@ -78,32 +95,36 @@ def document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def in_several(runs: DataFrame) -> DataFrame:
+    """Runs whose digest occurs in more than one document: ``key``, ``start`` and the smallest such key, ``first_key``."""
+    equal = Window.partitionBy("digest")
+    marked = runs.select("key", "start", F.min("key").over(equal).alias("first_key"), F.max("key").over(equal).alias("last_key"))
+    return marked.where(F.col("first_key") != F.col("last_key")).drop("last_key")
+
+
 def find_passages(documents: DataFrame) -> DataFrame:
     """Passages of PASSAGE_WORDS words or more that several documents share, wherever they stand.
 
     ``documents`` has ``doc_id`` and ``text``. Returns ``key`` (see
-    :func:`document_key`), ``start`` and ``words`` of the passage's whole
-    chunks in the document's words, ``first_key``, the document that keeps the
-    passage, and ``is_copy``, false in that document. Null and empty texts
-    have none, and repeats within a single document do not count.
-
-    A passage may reach into the chunks on either side. Runs that would stay
-    too short even with both neighbours, and the few words that it takes for
-    cuts to agree, are no passages.
+    :func:`document_key`), ``start`` and ``words`` of the passage in the
+    document's words, ``first_key``, the document that keeps the passage, and
+    ``is_copy``, false in that document. Null and empty texts have none, and
+    repeats within a single document do not count.
+
+    Every window of PASSAGE_WORDS words is kept by the document with the
+    smallest key that has it, and neighbouring windows kept by the same one form
+    a passage. Where a document shares one part with one document and the next
+    with another, the two passages may overlap.
     """
-    chunks = documents.select(document_key().alias("key"), "text").mapInArrow(chunk_texts, CHUNKS)
-    shared = chunks.groupBy("digest").agg(F.min("key").alias("first_key"), F.max("key").alias("last_key"))
-    shared = shared.where(F.col("first_key") != F.col("last_key")).select("digest", "first_key")
-    places = chunks.join(shared, "digest").drop("digest").withColumn("is_copy", F.col("key") != F.col("first_key"))
-    in_order = Window.partitionBy("key", "is_copy").orderBy("start")
-    ordered = places.repartition("key").dropDuplicates(["key", "start"]).withColumn("run", F.col("start") + F.col("words") - F.sum("words").over(in_order))
-    runs = ordered.groupBy("key", "is_copy", "run").agg(
-        F.min("start").alias("start"), F.sum("words").cast("int").alias("words"),
-        F.max_by("first_key", "words").alias("first_key"),
-        (F.min_by("before", "start") + F.max_by("after", "start")).alias("around"),
+    keyed = documents.select(document_key().alias("key"), "text")
+    places = in_several(keyed.mapInArrow(sample_runs, RUNS)).groupBy("key").agg(F.collect_set("start").alias("places"))
+    windows = keyed.join(places, "key").select("key", "text", "places").mapInArrow(passage_windows, RUNS)
+    in_order = Window.partitionBy("key", "first_key").orderBy("start")
+    ordered = in_several(windows).repartition("key").dropDuplicates(["key", "start"]).withColumn("run", F.col("start") - F.row_number().over(in_order))
+    runs = ordered.groupBy("key", "first_key", "run").agg(F.min("start").alias("start"), F.count(F.lit(1)).alias("n"))
+    return runs.select(
+        "key", "start", (F.col("n") + PASSAGE_WORDS - 1).cast("int").alias("words"), "first_key", (F.col("key") != F.col("first_key")).alias("is_copy")
     )
-    reach = F.col("words") + F.col("around") + GEAR_BYTES // 5
-    return runs.where((F.col("words") >= WHOLE_WORDS) & (reach >= PASSAGE_WORDS)).select("key", "start", "words", "first_key", "is_copy")
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -119,13 +140,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
 
 def cut_words(text: str, spans: list[dict]) -> str:
-    """Text without the words of some spans, each with what follows it up to the next word."""
+    """Text without the words of some spans, which may overlap, each with what follows it up to the next word."""
     data, offsets = text_bytes(pa.array([text]))
     starts = np.append(find_words(data, offsets).starts, len(data))
     raw, kept, position = data.tobytes(), [], 0
     for span in sorted(spans, key=lambda s: s["start"]):
         kept.append(raw[position : starts[span["start"]]])
-        position = starts[span["start"] + span["words"]]
+        position = max(position, starts[span["start"] + span["words"]])
     return b"".join([*kept, raw[position:]]).decode("utf-8", "replace")
 
 

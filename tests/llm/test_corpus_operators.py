@@ -84,6 +84,18 @@ def test_shards_grow_without_other_moves(spark):
         assert sorted(own.slot) == list(range(len(own))) and 550 < len(own) < 880
 
 
+def classes_by_brute_force(texts):
+    runs = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := split_words(t)) else set() for t in texts]
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            union = runs[i] | runs[j]
+            if (texts[i] or "") == (texts[j] or "") or union and len(runs[i] & runs[j]) >= 0.8 * len(union):
+                old, new = max(label[i], label[j]), min(label[i], label[j])
+                label = [new if x == old else x for x in label]
+    return label
+
+
 @pytest.mark.parametrize("group", [1024, 8])
 def test_near_duplicates_match_brute_force(spark, group):
     base = prose(7, 200).split()
@@ -93,14 +105,7 @@ def test_near_duplicates_match_brute_force(spark, group):
         for at in random.Random(i).sample(range(200), i % 7):
             edited[at] = f"new{i}"
         texts.append(" ".join(edited))
-    runs = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := split_words(t)) else set() for t in texts]
-    label = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            union = runs[i] | runs[j]
-            if (texts[i] or "") == (texts[j] or "") or union and len(runs[i] & runs[j]) >= 0.8 * len(union):
-                old, new = max(label[i], label[j]), min(label[i], label[j])
-                label = [new if x == old else x for x in label]
+    label = classes_by_brute_force(texts)
     found = near_duplicates.near_duplicate_classes(documents(spark, texts), group)
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(label))
 
@@ -175,6 +180,16 @@ def test_passages_stay_in_one_document(spark):
     assert all(after[i] == t for i, t in enumerate(texts) if not t or shared not in t)
 
 
+def test_common_phrases_from_different_documents_are_no_passage(spark):
+    phrases = [prose(i, 12) for i in range(40)]
+    mixed = [" ".join(random.Random(i).sample(phrases, 30)) for i in range(6)]
+    texts = [*[f"{prose(i + 100, 30)} {phrase} {prose(i + 200, 30)}" for i, phrase in enumerate(phrases)], *mixed]
+    texts += [f"{prose(i, 40)} {prose(999, 49)} {prose(i + 50, 40)}" for i in (300, 301)]
+    rows = documents(spark, texts)
+    assert passages.repeated_passages(rows).isEmpty()
+    assert {r.doc_id: r.text for r in passages.drop_copies(rows).collect()} == dict(enumerate(texts))
+
+
 def test_page_languages_use_all_evidence(spark):
     # Two invented languages.
     model = language.fit_letters([("aba bab abba " * 50, "xa"), ("non mon nomon " * 50, "xb")])
