@@ -190,6 +190,21 @@ def test_common_phrases_from_different_documents_are_no_passage(spark):
     assert {r.doc_id: r.text for r in passages.drop_copies(rows).collect()} == dict(enumerate(texts))
 
 
+def test_every_document_with_a_passage_has_its_row(spark):
+    common = ["of the", "and", "in a", "to", "it is", "for"]
+    draw = random.Random(8)
+    talk = lambda seed, words: " ".join(f"{word} {draw.choice(common)}" for word in prose(seed, words).split())
+    shared = [talk(i, 40) for i in range(10)]
+    texts = [talk(100 + i, 60) for i in range(100)] + [f"{talk(300 + i, 20)} start{i} {shared[i % 10]} end{i} {talk(400 + i, 20)}" for i in range(30)]
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert sorted(r.doc_id for r in found) == list(range(100, 130))
+    for row in found:
+        words = texts[row.doc_id].split()[row.start_word : row.start_word + row.n_words]
+        assert " ".join(words) == shared[row.doc_id % 10]
+        assert row.is_copy == (row.doc_id != row.first_doc_id) and row.first_doc_id % 10 == row.doc_id % 10
+    assert sum(not r.is_copy for r in found) == 10
+
+
 def test_page_languages_use_all_evidence(spark):
     # Two invented languages.
     model = language.fit_letters([("aba bab abba " * 50, "xa"), ("non mon nomon " * 50, "xb")])
