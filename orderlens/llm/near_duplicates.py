@@ -31,9 +31,7 @@ REGISTERS = BANDS * ROWS
 GROUP = 1024
 #: Registers that must agree for a candidate, four standard deviations under SIMILARITY.
 LEAST_AGREEMENT = 0.68
-#: Agreement with the closest document from which that one is sure to pass the check. A document whose
-#: closest one agrees less is checked against several.
-SURE_AGREEMENT = 0.92
+#: Closest documents of other components that a document is checked against before all the others.
 NEIGHBOURS = 3
 
 
@@ -84,39 +82,49 @@ def sign_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], names=["key", "bands", "sketch"])
 
 
-def close_pairs(keys: np.ndarray, sketches: np.ndarray) -> set[tuple[int, int]]:
-    """Pairs worth checking among the documents of one band.
+def tree_pairs(keys: np.ndarray, sketches: np.ndarray) -> set[tuple[int, int]]:
+    """A tree of the closest pairs among the documents of one band, as far as they may be similar.
 
-    All are compared by sketch. The pairs kept are a tree of the closest ones
-    that holds the group together, in which every document is next to its
-    closest, and further close ones where that one may fail the check. This is
-    enough to tell which documents belong together, and their number grows
-    with the group, not with its square.
+    Most documents that belong together are linked by these, and their number
+    grows with the group, not with its square.
     """
     n, pairs = len(keys), set()
     agreement = np.full(n, -1.0)  # with the nearest document in the tree
     nearest = np.zeros(n, dtype=np.int64)
     waiting = np.ones(n, dtype=bool)
     at = 0
-    for _ in range(n):
+    for _ in range(n - 1):
         waiting[at] = False
         shared = (sketches == sketches[at]).mean(axis=1)
-        shared[at] = 0
-        closest = np.argpartition(-shared, min(NEIGHBOURS, n - 1))[:NEIGHBOURS] if n > NEIGHBOURS else np.arange(n)
-        if shared[closest].max() < SURE_AGREEMENT:
-            pairs.update((at, int(x)) for x in closest if shared[x] >= LEAST_AGREEMENT)
         better = waiting & (shared > agreement)
         agreement[better], nearest[better] = shared[better], at
-        if not waiting.any():
-            break
         at = int(np.argmax(np.where(waiting, agreement, -2.0)))
         if agreement[at] >= LEAST_AGREEMENT:
             pairs.add((at, int(nearest[at])))
-    return {(int(min(keys[i], keys[j])), int(max(keys[i], keys[j]))) for i, j in pairs if keys[i] != keys[j]}
+    return {(int(min(keys[i], keys[j])), int(max(keys[i], keys[j]))) for i, j in pairs}
+
+
+def apart_pairs(keys: np.ndarray, sketches: np.ndarray, components: np.ndarray, most: int | None) -> set[tuple[int, int]]:
+    """Pairs of one band that may be similar but lie in different components.
 
+    With ``most``, only so many of the closest for each document outside the
+    largest component; without it, all of them.
+    """
+    _, own, sizes = np.unique(components, return_inverse=True, return_counts=True)
+    pairs = set()
+    for at in np.flatnonzero(own != np.argmax(sizes)):
+        shared = (sketches == sketches[at]).mean(axis=1)
+        near = np.flatnonzero((own != own[at]) & (shared >= LEAST_AGREEMENT))
+        near = near[np.argsort(-shared[near], kind="stable")][:most]
+        pairs.update((int(min(keys[at], k)), int(max(keys[at], k))) for k in keys[near])
+    return pairs
 
-def pair_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs ``a``, ``b`` to check, from rows sorted by ``band`` and ``part`` with ``key`` and ``sketch``."""
+
+def pair_groups(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Pairs ``a``, ``b`` to check, from rows sorted by ``band`` and ``part`` with ``key`` and ``sketch``.
+
+    Rows with a ``component`` give the pairs between components, see :func:`apart_pairs`.
+    """
     seen: dict[bytes, None] = {}
     rest = None
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -124,6 +132,7 @@ def pair_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def pairs_of(table: pa.Table) -> pa.RecordBatch:
         keys = table.column("key").to_numpy()
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
+        components = table.column("component").to_numpy() if "component" in table.column_names else None
         band, part = table.column("band").to_numpy(), table.column("part").to_numpy()
         starts = np.flatnonzero(np.append(True, (band[1:] != band[:-1]) | (part[1:] != part[:-1])))
         found: set[tuple[int, int]] = set()
@@ -134,7 +143,10 @@ def pair_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(seen) > 100_000:
                     seen.clear()
                 seen[group] = None
-                found |= close_pairs(keys[order], sketches[order])
+                if components is None:
+                    found |= tree_pairs(keys[order], sketches[order])
+                else:
+                    found |= apart_pairs(keys[order], sketches[order], components[order], most)
         return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], schema=schema)
 
     for batch in batches:
@@ -177,31 +189,31 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_both.select("a", "b", "text", "other").mapInArrow(keep_similar, "a long, b long")
 
 
-def compare_groups(members: DataFrame, signed: DataFrame) -> DataFrame:
-    """Candidate pairs within each ``band`` and ``part`` of ``members``, which also has ``key``."""
-    sketched = members.join(signed.select("key", "sketch"), "key").select("band", "part", "key", "sketch")
+def compare_groups(members: DataFrame, signed: DataFrame, most: int | None = None) -> DataFrame:
+    """Candidate pairs within each ``band`` and ``part`` of ``members``, which also has ``key`` and may have ``component``."""
+    sketched = members.join(signed.select("key", "sketch"), "key")
     dealt = sketched.repartition("band", "part").sortWithinPartitions("band", "part")
-    return dealt.mapInArrow(pair_groups, "a long, b long").distinct()
+    return dealt.mapInArrow(lambda batches: pair_groups(batches, most), "a long, b long").distinct()
 
 
 def left_over(members: DataFrame, links: DataFrame, group: int) -> DataFrame:
-    """What large bands still have to compare once most of their documents are linked.
+    """What bands still have to compare once most of their documents are linked.
 
-    A large band was compared in parts. Two documents of different parts need
-    no comparison if they are already connected, so only documents outside
-    the band's largest component are set against all its parts.
+    Two documents need no comparison if they are already connected, so only
+    documents outside a band's largest component are set against all its parts.
     """
     component = connected_components(links).withColumnRenamed("node", "key")
-    placed = members.where(F.col("parts") > 1).join(component, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    placed = members.join(component, "key", "left").withColumn("component", F.coalesce("component", "key"))
     sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
-    judged = placed.join(main, "band").withColumn("slices", F.ceil((F.col("all") - F.col("most")) / group).cast("int"))
-    slice_of = F.pmod(F.xxhash64("key", F.lit("slice")), F.greatest("slices", F.lit(1))).cast("int")
+    judged = placed.join(main.where(F.col("all") > F.col("most")), "band")
+    judged = judged.withColumn("slices", F.ceil((F.col("all") - F.col("most")) / group).cast("int"))
+    slice_of = F.pmod(F.xxhash64("key", F.lit("slice")), "slices").cast("int")
     strays = judged.where(F.col("component") != F.col("main")).select(
-        "band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), slice_of.alias("slice"), "key")
-    others = judged.where(F.col("slices") > 0).select("band", "part", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "key")
+        "band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), slice_of.alias("slice"), "key", "component")
+    others = judged.select("band", "part", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "key", "component")
     both = strays.unionByName(others).distinct()
-    return both.select("band", F.xxhash64("part", "slice").alias("part"), "key")
+    return both.select("band", F.xxhash64("part", "slice").alias("part"), "key", "component")
 
 
 def near_duplicate_classes(documents: DataFrame, group: int = GROUP) -> DataFrame:
@@ -214,9 +226,10 @@ def near_duplicate_classes(documents: DataFrame, group: int = GROUP) -> DataFram
     Texts of fewer than five words count as one run. Each row has its result.
 
     Signatures are made where the documents lie, and equal texts take part
-    once. Within a band only pairs that can connect classes are checked, and
-    bands of more than ``group`` documents are compared in parts; what that
-    leaves open is compared afterwards.
+    once. Within a band the closest pairs are checked first, in parts if it has
+    more than ``group`` documents. Then those between documents still apart
+    follow, the closest again first, until no pair that could connect two
+    classes is left unchecked.
     """
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).select(F.xxhash64("text").alias("key"), "text")
     signed = texts.mapInArrow(sign_texts, "key long, bands array<long>, sketch binary").dropDuplicates(["key"]).checkpoint()
@@ -225,10 +238,14 @@ def near_duplicate_classes(documents: DataFrame, group: int = GROUP) -> DataFram
     parts = F.ceil(F.col("n") / group).cast("int")
     members = banded.join(sizes, "band").select("key", "band", parts.alias("parts"))
     members = members.withColumn("part", F.pmod(F.xxhash64("key", "band"), "parts").cast("long")).checkpoint()
-    links = verified(compare_groups(members, signed), texts).checkpoint()
-    if not members.where(F.col("parts") > 1).isEmpty():
-        more = compare_groups(left_over(members, links, group), signed)
-        links = links.unionByName(verified(more.join(links, ["a", "b"], "left_anti"), texts))
+    checked = compare_groups(members, signed).checkpoint()
+    links = verified(checked, texts).checkpoint()
+    for most in (NEIGHBOURS, None):
+        more = compare_groups(left_over(members, links, group), signed, most).join(checked, ["a", "b"], "left_anti").checkpoint()
+        if more.isEmpty():
+            break
+        checked = checked.unionByName(more)
+        links = links.unionByName(verified(more, texts)).checkpoint()
     component = connected_components(links)
     keyed = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"))
     classed = keyed.join(component, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))

@@ -110,6 +110,23 @@ def test_near_duplicates_match_brute_force(spark, group):
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(label))
 
 
+@pytest.mark.parametrize("group", [1024, 8])
+def test_families_of_copies_join_by_any_pair_that_is_similar(spark, group):
+    texts = []
+    for family in range(12):
+        draw = random.Random(family)
+        base = prose(family, 600).split()
+        changes = {at: f"other{at}" for at in range(20, 580, 43)}
+        for i in range(24):
+            edits = dict(changes) if i % 2 else {}
+            for at in draw.sample(sorted(changes), draw.randint(0, 1)):  # some copies are nearer to the other side
+                edits[at] = base[at] if i % 2 else changes[at]
+            edits[draw.randrange(600)] = f"own{i}"
+            texts.append(" ".join(edits.get(at, word) for at, word in enumerate(base)))
+    found = near_duplicates.near_duplicate_classes(documents(spark, texts), group)
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(classes_by_brute_force(texts)))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(500).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(900, 800)], "a long, b long"))
     found = {r.node: r.component for r in connected_components(links).collect()}
