@@ -1,13 +1,12 @@
 """Near-duplicate documents by ProbMinHash.
 
-A document is its runs of five words, each weighted by the logarithm of how
-often it occurs, so that a line repeated a hundred times does not drown the rest.
-ProbMinHash (Ertl) lets every run arrive at random times, the more often the
-heavier it is, and keeps the first arrival in each of a few hundred registers;
-it stops as soon as no further arrival can be first. Two documents agree in a
-register with the probability of their weighted (probability) Jaccard
-similarity. Documents that agree in a band of registers are candidates, and
-their texts then show how many of their distinct runs they share.
+A document is its distinct runs of five words. All weigh the same, however often
+they occur, so that sketches measure the similarity by which documents are linked.
+ProbMinHash (Ertl) lets every run arrive at random times and keeps the first
+arrival in each of a few hundred registers; it stops as soon as no further
+arrival can be first. Two documents agree in a register with the probability of
+their Jaccard similarity. Documents that agree in a band of registers are
+candidates, and their texts then show how many of their runs they share.
 """
 
 from __future__ import annotations
@@ -35,29 +34,28 @@ LEAST_AGREEMENT = 0.68
 NEIGHBOURS = 3
 
 
-def weighted_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and weight of each distinct run of words in a batch's texts."""
+def distinct_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of each distinct run of words in a batch's texts."""
     hashes, rows = shingle_hashes(find_words(*text_bytes(batch.column("text"))), SHINGLE_WORDS)
     order = np.lexsort((hashes, rows))
     hashes, rows = hashes[order], rows[order]
     first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1]))[: len(hashes)])
-    return rows[first], hashes[first], 1 + np.log(np.diff(np.append(first, len(hashes))))
+    return rows[first], hashes[first]
 
 
-def prob_minhash(rows: np.ndarray, elements: np.ndarray, weights: np.ndarray, n: int, registers: int = REGISTERS) -> np.ndarray:
-    """Signatures of ``n`` weighted sets: the element that arrives first in each register.
+def prob_minhash(rows: np.ndarray, elements: np.ndarray, n: int, registers: int = REGISTERS) -> np.ndarray:
+    """Signatures of ``n`` sets: the element that arrives first in each register.
 
-    Every element's arrivals are a Poisson process with its weight as rate,
-    drawn from the element alone. An element is done once it arrives later
+    Every element's arrivals are a Poisson process drawn from the element alone. An element is done once it arrives later
     than its set's last register has been reached.
     """
     earliest, winners = np.full(n * registers, np.inf), np.zeros(n * registers, dtype=np.uint64)
     latest, state, time = np.full(n, np.inf), elements, np.zeros(len(elements))
     while len(rows):
         state = mix(state + np.uint64(0x9E3779B97F4A7C15))
-        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53) / weights
+        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53)
         going = time < latest[rows]
-        rows, elements, weights, state, time = (x[going] for x in (rows, elements, weights, state, time))
+        rows, elements, state, time = (x[going] for x in (rows, elements, state, time))
         places = rows * registers + (mix(state ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(earliest, places, time)
         won = earliest[places] == time
@@ -70,9 +68,9 @@ def sign_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``key``, ``bands`` and a ``sketch``, one byte for each register, of texts that have words."""
     factors = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in small_batches(batches, "text", 1 << 20):
-        rows, elements, weights = weighted_shingles(batch)
+        rows, elements = distinct_shingles(batch)
         present, rows = np.unique(rows, return_inverse=True)
-        signatures = mix(prob_minhash(rows, elements, weights, len(present)))
+        signatures = mix(prob_minhash(rows, elements, len(present)))
         bands = mix((signatures.reshape(-1, BANDS, ROWS) * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
         sketches = (signatures >> np.uint64(56)).astype(np.uint8)
         yield pa.RecordBatch.from_arrays([
@@ -174,7 +172,7 @@ def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(iter([large]), "text", 1 << 20):
             sets = []
             for column in ("text", "other"):
-                rows, elements, _ = weighted_shingles(pa.RecordBatch.from_arrays([batch.column(column)], names=["text"]))
+                rows, elements = distinct_shingles(pa.RecordBatch.from_arrays([batch.column(column)], names=["text"]))
                 bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1))
                 sets.append([elements[i:j] for i, j in zip(bounds, bounds[1:], strict=False)])
             yield batch.select(["a", "b"]).filter(pa.array([similarity(x, y) >= SIMILARITY for x, y in zip(*sets, strict=True)], pa.bool_()))

@@ -127,6 +127,12 @@ def test_families_of_copies_join_by_any_pair_that_is_similar(spark, group):
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(classes_by_brute_force(texts)))
 
 
+def test_repeated_lines_do_not_hide_near_duplicates(spark):
+    texts = [f"{prose(i, 100)} {(prose(i + 50, 20) + ' ') * times}" for i in range(12) for times in (2, 200)]
+    found = near_duplicates.near_duplicate_classes(documents(spark, texts))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - i % 2 for i in range(24)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(500).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(900, 800)], "a long, b long"))
     found = {r.node: r.component for r in connected_components(links).collect()}
