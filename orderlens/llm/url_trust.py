@@ -3,7 +3,9 @@
 Rules decide the pages that they fit. Every other page gets the verdict of
 its host: trust starts at hosts whose pages the rules allow and follows links
 forwards; distrust starts at blocked hosts and follows links backwards, to
-those who link there. Both are personalised PageRanks over host-to-host edges.
+those who link there. Trust is a personalised PageRank over host-to-host edges,
+divided among the hosts linked to. Distrust is not divided among those who link to
+a blocked host: each takes it by the share of its own links that lead there.
 """
 
 from __future__ import annotations
@@ -71,28 +73,28 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, most_steps: int = 40) -> DataFrame:
-    """Personalised PageRank of several kinds at once.
+    """Scores of several kinds at once that spread from seeds over links.
 
     ``edges`` has ``kind``, ``source``, ``target`` and ``share``, the part of
     the source's score that goes to the target; ``seeds`` has ``kind``,
     ``host`` and ``score``. Returns ``kind``, ``host``, ``score``. Every fourth
-    step the scores are checkpointed and the loop ends once they have settled;
+    step the scores are checkpointed and the loop ends once they have settled and reach no more hosts;
     after ``n`` steps what is left to move is at most ``damping`` to the power
     of ``n``.
     """
     edges = edges.checkpoint()
     base = seeds.withColumn("score", F.col("score") * (1 - damping)).checkpoint()
-    scores, total = base, None
+    scores, total, hosts = base, None, 0
     for step in range(1, most_steps + 1):
         moved = scores.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
         moved = moved.select("kind", F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
         scores = base.unionByName(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         if step % 4 == 0:
             scores = scores.checkpoint()
-            now = scores.agg(F.sum("score")).first()[0] or 0.0
-            if total is not None and abs(now - total) <= tolerance * max(now, 1e-12):
+            now, reached = scores.agg(F.coalesce(F.sum("score"), F.lit(0.0)), F.count(F.lit(1))).first()
+            if total is not None and reached == hosts and abs(now - total) <= tolerance * max(now, 1e-12):
                 break
-            total = now
+            total, hosts = now, reached
     return scores
 
 
@@ -118,8 +120,9 @@ def host_verdicts(pages: DataFrame, rules: list[Rule], seed_share: float = 0.5,
     forward = links.select(F.lit("trust").alias("kind"), "source", "target", "links")
     backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "links")
     both = forward.unionByName(backward)
-    totals = both.groupBy("kind", "source").agg(F.sum("links").alias("all_links"))
-    edges = both.join(totals, ["kind", "source"]).select("kind", "source", "target", (F.col("links") / F.col("all_links")).alias("share"))
+    linking = F.when(F.col("kind") == "trust", F.col("source")).otherwise(F.col("target"))
+    totals = links.groupBy(F.col("source").alias("linking")).agg(F.sum("links").alias("all_links"))
+    edges = both.withColumn("linking", linking).join(totals, "linking").select("kind", "source", "target", (F.col("links") / F.col("all_links")).alias("share"))
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0))
     scores = spread(edges, seeds).groupBy("host").agg(of("trust").alias("trust"), of("distrust").alias("distrust"))
     blocked = (F.col("distrust") >= 0.15 * least_distrust) & (F.col("distrust") > F.col("trust"))

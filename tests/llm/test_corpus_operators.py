@@ -169,6 +169,13 @@ def test_url_rules_and_trust(spark):
     }
 
 
+def test_large_link_farms_are_blocked(spark):
+    link = '<a href="http://bad.net/">x</a>'
+    pages = spark.createDataFrame([(0, "http://bad.net/", "")] + [(i, f"http://farm{i}.info/", link) for i in range(1, 301)], "page_id long, url string, html string")
+    found = url_trust.filter_urls(pages, [url_trust.Rule("block", "bad.net", "/")])
+    assert found.where("verdict = 'block'").count() == 301
+
+
 def test_leaks_are_found_in_any_order(spark):
     item = prose(11, 40).split()
     moved = " ".join(item[20:] + ["between"] + item[:20])
