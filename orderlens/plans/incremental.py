@@ -86,17 +86,20 @@ def half_year_batches(orders_raw: DataFrame) -> list[tuple[int, F.Column]]:
     """Batch filters by half-year of ``ingested_at``, in arrival order.
 
     The filters are ranges of the column itself, which Parquet readers use to
-    skip data. Only the first and last arrival reach the driver.
+    skip data. Only the first and last arrival reach the driver. Rows without
+    an arrival time are in the first batch.
     """
     half = F.year("ingested_at") * 2 + (F.month("ingested_at") > 6).cast("int")
     first, last = orders_raw.agg(F.min(half), F.max(half)).first()
+    unknown = F.col("ingested_at").isNull()
     if first is None:
-        return []
+        return [] if orders_raw.isEmpty() else [(0, unknown)]
 
     def start(n: int) -> F.Column:
         return F.lit(f"{n // 2:04d}-{'07' if n % 2 else '01'}-01").cast("timestamp")
 
-    return [(n, (F.col("ingested_at") >= start(n)) & (F.col("ingested_at") < start(n + 1))) for n in range(first, last + 1)]
+    batches = [(n, (F.col("ingested_at") >= start(n)) & (F.col("ingested_at") < start(n + 1))) for n in range(first, last + 1)]
+    return [(first, batches[0][1] | unknown), *batches[1:]]
 
 
 _VERSION_ORDER = ", ".join(

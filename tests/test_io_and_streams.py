@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import approx, cleaning, models, rfm
 from orderlens.plans import model_jobs, table_jobs
-from orderlens.plans.incremental import OrdersUpsert, latest_versions
+from orderlens.plans.incremental import OrdersUpsert, half_year_batches, latest_versions
 from orderlens.sources import export
 from orderlens.sources.export import read_headerless_csv, write_headerless_csv
 from orderlens.sources.ingest import land
@@ -173,3 +173,12 @@ def test_csv_keeps_line_breaks_quotes_and_backslashes(spark, tmp_path):
     expected = sorted(map(str, rows.collect()))
     assert sorted(map(str, export.read_headerless_csv(spark, str(tmp_path / "plain"), rows.schema).collect())) == expected
     assert sorted(map(str, export.read_csv_with_header(spark, str(tmp_path / "header"), rows.schema).collect())) == expected
+
+
+def test_orders_without_arrival_time_are_in_the_first_batch(spark):
+    times = ["2023-03-01", "2023-08-01", None, "2024-02-01"]
+    orders = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "order_id int, t string").selectExpr("order_id", "cast(t as timestamp) ingested_at")
+    batched = lambda rows: [sorted(r.order_id for r in rows.where(fits).collect()) for _, fits in half_year_batches(rows)]
+    assert batched(orders) == [[0, 2], [1], [3]]
+    assert batched(orders.where("ingested_at is null")) == [[2]]
+    assert batched(orders.where("false")) == []
