@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, decontamination, language, licenses, near_duplicates, passages, sharding, toxicity, url_trust, vector_search
+from orderlens.llm import (
+    bpe,
+    decontamination,
+    filter_audit,
+    language,
+    licenses,
+    near_duplicates,
+    passages,
+    prefix_bpe,
+    sharding,
+    toxicity,
+    url_trust,
+    vector_search,
+    whitening,
+)
 from orderlens.plans.workspace import shared_dir
 
 #: Shards of the training corpus.
@@ -30,6 +44,10 @@ URL_RULES = [
 ]
 #: Tokenizer file within the folder that TOKENIZER_DIR names.
 TOKENIZER = "byte_bpe_50k.json"
+#: Rank file of a tokenizer for many languages, in the same folder.
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+#: Steps of a unit, and what is added to them, in which embeddings are whitened, and the components that are kept.
+FINE_STEPS, OFFSET, COMPONENTS = 1024, 100_000, 8
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -125,3 +143,36 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that several documents share, one row for each document and passage."""
     return passages.repeated_passages(read(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row for each, with the share of variance that each explains."""
+    steps = vector_search.whole_steps(F.col("embedding"), FINE_STEPS)
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", F.transform(steps, lambda x: x + OFFSET).alias("vector")).where(F.col("vector").isNotNull())
+    fitted = whitening.fit_whitening(vectors, COMPONENTS)
+    whitened = whitening.whiten_vectors(vectors, fitted)
+    explained, error = F.array().cast("array<double>"), F.lit(0.0)
+    if fitted is not None:
+        explained = F.array(*[F.lit(float(v / fitted.total) if fitted.total else 0.0) for v in fitted.variances])
+        error = F.lit(whitening.identity_error(vectors, fitted))
+    parts = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n if fitted else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), error.alias("identity_error"),
+    )
+
+
+def multilingual_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's tokens by the multilingual vocabulary, and the digest of the bytes that they decode to."""
+    definition = prefix_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS))
+    encoded = prefix_bpe.encode_documents(read(spark, data_dir, "documents").select("doc_id", "text"), definition)
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, for every order of the filters."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text", F.col("lang").alias("part"))
+    return filter_audit.filter_interactions(documents, read(spark, data_dir, "labels"))
