@@ -22,17 +22,16 @@ EXPANSION_CHUNK = 100_000
 def explode_count(df: DataFrame, count_col: str, index_col: str = "_i", chunk: int = EXPANSION_CHUNK) -> DataFrame:
     """Repeat each row ``count_col`` times with a 0-based ``index_col``.
 
-    Large counts are cut into chunks that are redistributed before the rows
-    are generated, so no task emits more than ``chunk`` rows for one group.
+    Rows are repeated where they lie. Only counts above ``chunk`` are cut into
+    chunks and redistributed first, so no task emits more than that for one group.
     """
-    n = F.col(count_col)
-    starts = df.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / F.lit(chunk)).cast("long") - 1))
-    )
+    n, zero = F.col(count_col).cast("long"), F.lit(0).cast("long")
+    in_place = df.where(n <= chunk).withColumn(index_col, F.explode(F.sequence(zero, n - 1)))
+    starts = df.where(n > chunk).withColumn("_chunk", F.explode(F.sequence(zero, F.ceil(n / chunk).cast("long") - 1)))
     starts = starts.repartition(F.col("_chunk"), *[F.col(c) for c in df.columns[:1]])
-    lo = F.col("_chunk") * F.lit(chunk)
-    hi = F.least(n, lo + F.lit(chunk)) - 1
-    return starts.withColumn(index_col, F.explode(F.sequence(lo, hi))).drop("_chunk")
+    lo = F.col("_chunk") * chunk
+    hi = F.least(n, lo + chunk) - 1
+    return in_place.unionByName(starts.withColumn(index_col, F.explode(F.sequence(lo, hi))).drop("_chunk"))
 
 
 def customer_date_counts(orders: DataFrame) -> DataFrame:
@@ -145,19 +144,18 @@ def first_order_dates(orders: DataFrame) -> DataFrame:
 def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
     """Monthly revenue of first-purchase rows against returning rows.
 
-    Rows on the customer's first date are all new. The per-customer first
-    dates are joined back by key; adaptive execution splits the partition of
-    a customer with very many rows.
+    Rows on the customer's first date are all new. Orders are summed per
+    customer and day first, so a customer has no more rows than days when the
+    first date is looked up.
     """
     dated = identified_valid_orders(orders).where(F.col("order_date").isNotNull())
-    tagged = dated.join(first_order_dates(orders), "customer_id").withColumn(
-        "customer_type",
-        F.when(F.col("order_date") == F.col("first_date"), F.lit("new")).otherwise(F.lit("returning")),
-    )
+    days = dated.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("rows"), F.sum("gross_revenue").alias("revenue"))
+    is_first = F.col("order_date") == F.min("order_date").over(Window.partitionBy("customer_id"))
+    tagged = days.withColumn("customer_type", F.when(is_first, "new").otherwise("returning"))
     return tagged.groupBy(month_string("order_date").alias("order_month"), "customer_type").agg(
         F.countDistinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("gross_revenue").alias("total_revenue"),
+        F.sum("rows").alias("order_count"),
+        F.sum("revenue").cast(days.schema["revenue"].dataType).alias("total_revenue"),
     ).orderBy("order_month", "customer_type")
 
 

@@ -9,7 +9,7 @@ from orderlens.operators import cohorts
 from orderlens.plans.inputs import customers_clean, orders_clean
 from orderlens.plans.workspace import table_dir
 from orderlens.sources.export import read_csv_with_header, write_csv_with_header
-from orderlens.sources.published import publish
+from orderlens.sources.replace import replace
 
 
 def _both(spark: SparkSession, data_dir: str):
@@ -61,15 +61,15 @@ def signup_to_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_retention_matrix(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the unrounded retention matrix as CSV with a header, cohort
+    """Write the unrounded retention matrix to ``out_dir`` as CSV with a header, cohort
     first and missing cells empty, in place of an earlier export; then read it back."""
     matrix = cohorts.cohort_retention_matrix(*_both(spark, data_dir))
-    written = publish(spark, out_dir, lambda to: write_csv_with_header(matrix, to))
+    replace(spark, out_dir, lambda to: write_csv_with_header(matrix, to))
     schema = StructType(
         [StructField("signup_month", StringType())]
         + [StructField(c, DoubleType()) for c in matrix.columns[1:]]
     )
-    return read_csv_with_header(spark, written, schema)
+    return read_csv_with_header(spark, out_dir, schema)
 
 
 def cohort_retention_export(spark: SparkSession, data_dir: str) -> DataFrame:

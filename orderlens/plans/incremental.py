@@ -1,10 +1,10 @@
 """Incremental upsert of raw order batches into the clean orders table.
 
 Raw order lines arrive in batches by ``ingested_at``; a re-sent order must
-replace its earlier version. Each batch's latest version per ``order_id`` goes to
-a batch log, and its number is recorded once it is complete, so a restart neither
-loses nor repeats a batch. ``merge`` folds the log into one version per order and
-writes the clean table anew; a stop before its end leaves the earlier table in use.
+replace its earlier version. Each batch's latest version per ``order_id`` is a
+Parquet folder of its own, which appears when it is complete, so a restart neither
+loses nor repeats a batch. ``merge`` cleans one version per order and
+replaces the clean table; a stop before its end leaves the earlier table in place.
 Because the latest version is chosen by ``ingested_at``, batch boundaries do not
 matter, and two versions of one order never coexist.
 """
@@ -13,13 +13,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import ORDERS_CLEAN_SQL, clean_orders
-from orderlens.sources.batch_log import BatchLog
-from orderlens.sources.published import publish_table
+from orderlens.sources.replace import read_batches, replace_table
 from orderlens.sources.schemas import ORDERS_RAW
 
 log = logging.getLogger(__name__)
@@ -41,45 +39,37 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 
 class OrdersUpsert:
-    """Clean orders table under ``table_dir``, fed by batches whose numbers grow."""
+    """Clean orders table under ``table_dir``, fed by numbered batches."""
 
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
         self.table_dir = table_dir.rstrip("/")
-        self.log = BatchLog(f"{self.table_dir}/log")
-        self.progress_dir = f"{self.table_dir}/progress"
+        self.batches = f"{self.table_dir}/batches"
 
     def last_batch(self) -> int | None:
-        """Number of the last complete batch."""
-        try:
-            return self.spark.read.parquet(self.progress_dir).agg(F.max("batch_id")).first()[0]
-        except AnalysisException:
-            return None
+        """Number of the last complete batch that has rows."""
+        batches = read_batches(self.spark, self.batches)
+        return None if batches is None else batches.agg(F.max("batch_id")).first()[0]
 
     def apply_batch(self, batch_id: int, raw_batch: DataFrame) -> bool:
-        """Log one batch; returns False when it was complete already."""
+        """Keep one batch; returns False when it or a later one was complete already."""
         last = self.last_batch()
         if last is not None and batch_id <= last:
             log.info("batch %s already committed; nothing to do", batch_id)
             return False
-        self.log.write(latest_versions(raw_batch), batch_id)
-        done = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).coalesce(1)
-        done.write.mode("append").parquet(self.progress_dir)
+        replace_table(latest_versions(raw_batch), f"{self.batches}/batch_id={batch_id}")
         return True
 
     def latest_raw(self) -> DataFrame:
         """Latest raw version of every order over the complete batches."""
-        last = self.last_batch()
-        if last is None:
+        batches = read_batches(self.spark, self.batches)
+        if batches is None:
             return self.spark.createDataFrame([], ORDERS_RAW)
-        return latest_versions(self.log.rows(self.spark, before=last + 1).select(*ORDERS_RAW.fieldNames()))
+        return latest_versions(batches.select(*ORDERS_RAW.fieldNames()))
 
     def merge(self, products_raw: DataFrame, category_list: DataFrame) -> DataFrame:
-        """Fold all complete batches and replace the clean table; returns its new version."""
-        last = self.last_batch()
-        if last is not None:
-            self.log.fold(self.latest_raw(), last)
-        return publish_table(clean_orders(self.latest_raw(), products_raw, category_list), f"{self.table_dir}/orders_clean")
+        """Replace the clean table ``table_dir/orders_clean`` by one of all complete batches, and return it."""
+        return replace_table(clean_orders(self.latest_raw(), products_raw, category_list), f"{self.table_dir}/orders_clean")
 
 
 def half_year_batches(orders_raw: DataFrame) -> list[tuple[int, F.Column]]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import cube, products, restatement, revenue
 from orderlens.plans.inputs import orders_clean
 from orderlens.plans.workspace import table_dir
-from orderlens.sources.published import publish_table
+from orderlens.sources.replace import replace_table
 from orderlens.sources.tables import RawTables
 
 
@@ -66,10 +66,10 @@ def discount_depth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_table(cube.revenue_cube(orders_clean(spark, data_dir)), table_dir(spark, "revenue_cube"))
+    return replace_table(cube.revenue_cube(orders_clean(spark, data_dir)), table_dir(spark, "revenue_cube"))
 
 
 def restate_closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables.read(spark, data_dir)
     months = restatement.restate_closed_months(raw.orders_raw, raw.products_raw, raw.category_list)
-    return publish_table(months, table_dir(spark, "restated_months"))
+    return replace_table(months, table_dir(spark, "restated_months"))

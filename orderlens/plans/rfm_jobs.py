@@ -8,7 +8,7 @@ from orderlens.operators import rfm
 from orderlens.plans.inputs import orders_clean
 from orderlens.plans.workspace import table_dir
 from orderlens.sources.export import read_csv_with_header, write_csv_with_header
-from orderlens.sources.published import publish
+from orderlens.sources.replace import replace
 from orderlens.sources.schemas import RFM_OUTPUT
 
 
@@ -19,9 +19,10 @@ def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_rfm(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Score customers and write them as CSV with a header, in place of the export of an earlier run."""
+    """Score customers and write them to ``out_dir`` as CSV with a header, in place of the export of an earlier run."""
     table = rfm.rfm_table(orders_clean(spark, data_dir))
-    return read_csv_with_header(spark, publish(spark, out_dir, lambda to: write_csv_with_header(table, to)), RFM_OUTPUT)
+    replace(spark, out_dir, lambda to: write_csv_with_header(table, to))
+    return read_csv_with_header(spark, out_dir, RFM_OUTPUT)
 
 
 def rfm_churn_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,10 @@ repeats rows:
   file sink, whose commit log makes each micro-batch exactly-once;
 - keyed results (monthly revenue, customer recency, daily category orders)
   keep their state in Spark's state store and write each micro-batch's
-  updated keys to a batch log. A replayed batch overwrites its own partition,
-  and the current table is the latest update of every key;
-- de-duplication writes each batch's first versions to such a log and
+  updated keys as a Parquet batch. A replayed batch takes the place of its first
+  try, and the current table is the latest update of every key;
+- de-duplication writes each batch's first versions in the same way and
   remembers emitted order ids by reading the output itself.
-
-Batch logs are folded into a base table every few batches, so reading them does
-not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -31,7 +28,7 @@ from orderlens.operators.cleaning import (
     valid_orders,
     with_clean_tables,
 )
-from orderlens.sources.batch_log import FOLD_EVERY, BatchLog
+from orderlens.sources.replace import read_batches, replace_table
 from orderlens.sources.schemas import ORDERS_RAW
 
 CLOSE_AFTER_DAYS = 30
@@ -62,18 +59,15 @@ def _append_parquet(df: DataFrame, out: str, checkpoint: str, once: bool):
 class KeyedUpdates:
     """Sink of keyed results: the updated keys of each micro-batch, read back as the latest update per key."""
 
-    def __init__(self, path: str, keys: list[str], fold_every: int = FOLD_EVERY):
-        self.log = BatchLog(path)
+    def __init__(self, path: str, keys: list[str]):
+        self.path = path
         self.keys = keys
-        self.fold_every = fold_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.write(batch, batch_id)
-        if (batch_id + 1) % self.fold_every == 0:
-            self.log.fold(self.current(batch.sparkSession), batch_id)
+        replace_table(batch, f"{self.path}/batch_id={batch_id}")
 
     def current(self, spark: SparkSession) -> DataFrame:
-        updates = self.log.rows(spark)
+        updates = read_batches(spark, self.path)
         values = [c for c in updates.columns if c not in self.keys and c != "batch_id"]
         latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
         return updates.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -184,17 +178,16 @@ def daily_totals(spark: SparkSession, sink: KeyedUpdates) -> DataFrame:
 class FirstArrivals:
     """Output of de-duplication: one row per order id, at its first arrival."""
 
-    def __init__(self, spark: SparkSession, path: str, fold_every: int = FOLD_EVERY):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.log = BatchLog(path)
-        self.fold_every = fold_every
+        self.path = path
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the earliest version of each new order id in this batch.
 
         Ties on ``ingested_at`` are settled by the remaining columns in table
         order, nulls first. Ids already emitted by earlier batches are
-        dropped; a replayed batch rewrites only its own partition.
+        dropped; a replayed batch replaces only its own first try.
         """
         others = [c for c in ORDERS_RAW.fieldNames() if c not in ("order_id", "ingested_at")]
         # Structs compare field by field with nulls first; min is computed
@@ -203,15 +196,13 @@ class FirstArrivals:
         first = batch.groupBy("order_id").agg(earliest).select(
             "order_id", *[F.col(f"_v.{c}").alias(c) for c in others], F.col("_v.ingested_at").alias("ingested_at")
         )
-        emitted = self.log.rows(self.spark, before=batch_id)
+        emitted = read_batches(self.spark, self.path)
         if emitted is not None:
-            first = first.join(emitted.select("order_id"), "order_id", "left_anti")
-        self.log.write(first, batch_id)
-        if (batch_id + 1) % self.fold_every == 0:
-            self.log.fold(self.current(), batch_id)
+            first = first.join(emitted.where(F.col("batch_id") < batch_id).select("order_id"), "order_id", "left_anti")
+        replace_table(first, f"{self.path}/batch_id={batch_id}")
 
     def current(self) -> DataFrame:
-        return self.log.rows(self.spark).select(*ORDERS_RAW.fieldNames())
+        return read_batches(self.spark, self.path).select(*ORDERS_RAW.fieldNames())
 
 
 def stream_dedupe_orders(stream: DataFrame, sink: FirstArrivals, checkpoint: str, once=True):

@@ -78,8 +78,8 @@ def test_upsert_keeps_latest_version_whatever_the_batches(spark, tmp_path):
                 table.merge(products, cats)
         # A rerun of finished batches changes nothing.
         assert not table.apply_batch(0, _raw(spark, split[0]))
-        # A merge that stopped half-way leaves a folder that no reader uses.
-        spark.range(3).write.parquet(f"{table.log.path}/base/versions/9-stopped/rows")
+        # A batch that stopped half-way leaves a folder that no reader uses.
+        spark.range(3).write.parquet(f"{table.batches}/.new-stopped")
         got = table.merge(products, cats).collect()
         assert_same_rows(got, expected)
         assert [r.quantity for r in got if r.order_id == "O1"] == [3]
@@ -94,8 +94,8 @@ def test_streams_survive_a_restart_between_files(spark, tmp_path, small_dir):
     early = raw.where(F.unix_seconds("ingested_at") <= cut)
     late = raw.where(F.unix_seconds("ingested_at") > cut)
     out, ck = str(tmp_path / "clean"), str(tmp_path / "ck")
-    recency = st.KeyedUpdates(str(tmp_path / "recency"), ["customer_id"], fold_every=2)
-    firsts = st.FirstArrivals(spark, str(tmp_path / "firsts"), fold_every=2)
+    recency = st.KeyedUpdates(str(tmp_path / "recency"), ["customer_id"])
+    firsts = st.FirstArrivals(spark, str(tmp_path / "firsts"))
     for i, part in enumerate((early, late)):
         part.coalesce(2).write.parquet(str(landing / f"part{i}"))
         # Each run starts a new query on the same checkpoints, as after a stop.

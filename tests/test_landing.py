@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from orderlens.operators import repairs
 from orderlens.plans import rfm_jobs, table_jobs
 from orderlens.sources.export import read_csv_with_header
-from orderlens.sources.published import current_version
+from orderlens.sources.replace import replace_table
 from orderlens.sources.schemas import CATEGORY_LIST, CUSTOMERS_RAW, ORDERS_RAW, RFM_OUTPUT
 from tests.conftest import assert_same_rows
 
@@ -51,15 +53,26 @@ def test_orders_are_appended_and_signups_replaced(spark, tmp_path, small_dir):
         signups = table_jobs.replace_landing(spark, f"{small_dir}/customers_raw.parquet", CUSTOMERS_RAW, str(tmp_path / "signups"))
     assert orders.landed.count() == orders.input_rows == orders.landed_rows
     assert spark.read.parquet(str(tmp_path / "orders/rows")).count() == 2 * orders.landed_rows
-    assert spark.read.parquet(current_version(spark, str(tmp_path / "signups")) + "/rows").count() == signups.landed_rows
+    assert spark.read.parquet(str(tmp_path / "signups/rows")).count() == signups.landed_rows
 
 
 def test_a_second_export_takes_the_place_of_the_first(spark, tmp_path, small_dir):
-    first = rfm_jobs.export_rfm(spark, small_dir, str(tmp_path))
-    second = rfm_jobs.export_rfm(spark, small_dir, str(tmp_path))
-    current = read_csv_with_header(spark, current_version(spark, str(tmp_path)), RFM_OUTPUT)
-    assert current.inputFiles() == second.inputFiles() != first.inputFiles()
-    assert_same_rows(first.collect(), current.collect())
+    path = str(tmp_path / "rfm_output.csv")
+    first = rfm_jobs.export_rfm(spark, small_dir, path).collect()
+    spark.range(1).write.parquet(f"{path}/left_over")
+    second = rfm_jobs.export_rfm(spark, small_dir, path)
+    assert not (tmp_path / "rfm_output.csv/left_over").exists()
+    assert_same_rows(first, read_csv_with_header(spark, path, RFM_OUTPUT).collect())
+    assert_same_rows(first, second.collect())
+
+
+def test_a_failed_run_leaves_the_earlier_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(spark.range(5).selectExpr("if(id = 4, raise_error('made to fail'), id) AS id"), path)
+    assert spark.read.parquet(path).count() == 3
+    assert replace_table(spark.read.parquet(path).where("id > 0"), path).count() == 2
 
 
 def test_repairs_only_what_has_one_reading(spark):
