@@ -186,15 +186,30 @@ def test_leaks_are_found_in_any_order(spark):
     assert decontamination.drop_leaks(documents(spark, texts), benchmark).count() == len(texts) - 1
 
 
-def test_toxicity_finds_the_sentence():
+def test_toxicity_finds_the_sentence(spark):
     # The insult is an invented word.
     draw = random.Random(2)
     bad = [draw.random() < 0.3 for _ in range(400)]
     texts = [f"{prose(i, 30)}. {'You are a grumblefig' if b else 'You are a neighbour'}! {prose(i + 999, 20)}." for i, b in enumerate(bad)]
-    model = toxicity.fit_toxicity(zip(texts[:300], bad[:300], strict=True))
+    labels = spark.createDataFrame([(i, int(b)) for i, b in enumerate(bad[:300])] + [(300, None), (999, 1)], "doc_id long, toxic int")
+    model = toxicity.fit_on_sample(documents(spark, texts), labels)
     assert all((toxicity.score_text(t, model)[0] >= 0.3) == b for t, b in zip(texts[300:], bad[300:], strict=True))
     assert [s["number"] for s in toxicity.score_text(texts[bad.index(True)], model)[1]] == [1]
-    assert toxicity.score_text(None, model) == (0.0, []) == toxicity.score_text("a", toxicity.fit_toxicity([]))[:2]
+    assert toxicity.score_text(None, model) == (0.0, [])
+    long = "You are a neighbour. " * 50_000 + "Plain words follow. " * 50_000
+    assert toxicity.score_text(long, model)[0] < 0.3 <= toxicity.score_text(long + "A grumblefig.", model)[0]
+    alike = toxicity.fit_on_sample(documents(spark, texts), labels.where("toxic = 1"))
+    assert toxicity.score_text(texts[bad.index(True)], alike) == (0.0, [])
+    assert toxicity.score_text("a", toxicity.fit_on_sample(documents(spark, texts).limit(0), labels)) == (0.0, [])
+
+
+def test_toxicity_scores_combine_by_noisy_or():
+    model = toxicity.ToxicityModel({b"aa": 6.0, b"bb": 5.5, b"cc": 2.0}, -5.0)
+    single = {word: 1 - 1 / (1 + np.exp(model.weights[word.encode()] - 5)) for word in ("aa", "bb", "cc")}
+    score, sentences = toxicity.score_text("Aa. x. Bb! cc. aa. dd.", model)
+    assert score == pytest.approx(1 - (1 - single["aa"]) * (1 - single["bb"]))
+    assert [(s["number"], s["text"]) for s in sentences] == [(0, "Aa."), (2, "Bb!"), (4, "aa.")]
+    assert toxicity.score_text("cc. cc cc. x", model) == (pytest.approx(single["cc"]), [])
 
 
 def test_passages_stay_in_one_document(spark):
