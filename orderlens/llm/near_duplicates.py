@@ -1,12 +1,15 @@
 """Near-duplicate documents by ProbMinHash.
 
-A document is its distinct runs of five words. All weigh the same, however often
-they occur, so that sketches measure the similarity by which documents are linked.
-ProbMinHash (Ertl) lets every run arrive at random times and keeps the first
-arrival in each of a few hundred registers; it stops as soon as no further
-arrival can be first. Two documents agree in a register with the probability of
-their Jaccard similarity. Documents that agree in a band of registers are
-candidates, and their texts then show how many of their runs they share.
+A document is its distinct runs of five words. Runs of longer words say more about a
+text and weigh up to a quarter more; a run weighs the same in every document.
+ProbMinHash (Ertl) lets every run arrive at random times, the sooner the more it
+weighs, and keeps the first arrival in each of a few hundred registers; it stops as
+soon as no further arrival can be first. Documents that agree in a band of registers
+are candidates, and candidates that hang together form a family.
+
+A family's runs then meet in one task, which compares them exactly and lets out
+only links that join two classes, so what it returns grows with the family and not
+with its pairs.
 """
 
 from __future__ import annotations
@@ -19,43 +22,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
-from orderlens.llm.words import find_words, mix, shingle_hashes, small_batches, text_bytes
+from orderlens.llm.words import Words, find_words, mix, shingle_hashes, small_batches, text_bytes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: 32 bands of 6 registers: two documents with a similarity of 0.8 share a band in 99.99 % of cases.
+#: 32 bands of 6 registers. With weights from 1 to 1.25, documents that share 0.8 of their runs agree in a
+#: register with a chance of 0.76 at least, and so in a band in 99.9 % of cases.
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
-#: Documents of a band that are compared with each other at a time.
-GROUP = 1024
-#: Registers that must agree for a candidate, four standard deviations under SIMILARITY.
-LEAST_AGREEMENT = 0.68
-#: Closest documents of other components that a document is checked against before all the others.
-NEIGHBOURS = 3
-
-
-def distinct_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of each distinct run of words in a batch's texts."""
-    hashes, rows = shingle_hashes(find_words(*text_bytes(batch.column("text"))), SHINGLE_WORDS)
+#: Bytes of words from which on a run has the greatest weight.
+HEAVY_BYTES = 40
+#: Runs that one task compares at a time; families with more are compared in parts.
+GROUP_SHINGLES = 2_000_000
+#: Documents that all parts of a family share, so that what belongs together is joined across parts.
+SHARED_DOCUMENTS = 8
+#: Largest number of documents in families whose ids are broadcast, 16 bytes each.
+BROADCAST_ROWS = 2_000_000
+
+
+def shingle_weights(words: Words) -> np.ndarray:
+    """Weight of each run of words, in the order of :func:`shingle_hashes`."""
+    total = np.append(0, np.cumsum(words.ends - words.starts))
+    counts = np.diff(words.bounds)
+    texts = np.repeat(np.arange(len(counts)), counts)
+    first = np.arange(max(0, len(texts) - SHINGLE_WORDS + 1))
+    first = first[texts[first] == texts[first + SHINGLE_WORDS - 1]]
+    short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
+    size = np.append(total[first + SHINGLE_WORDS] - total[first], total[words.bounds[short + 1]] - total[words.bounds[short]])
+    return 1 + 0.25 * np.minimum(size / HEAVY_BYTES, 1)
+
+
+def distinct_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and weight of each distinct run of words in texts."""
+    words = find_words(*text_bytes(column))
+    hashes, rows = shingle_hashes(words, SHINGLE_WORDS)
     order = np.lexsort((hashes, rows))
     hashes, rows = hashes[order], rows[order]
     first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1]))[: len(hashes)])
-    return rows[first], hashes[first]
+    return rows[first], hashes[first], shingle_weights(words)[order][first]
 
 
-def prob_minhash(rows: np.ndarray, elements: np.ndarray, n: int, registers: int = REGISTERS) -> np.ndarray:
+def prob_minhash(rows: np.ndarray, elements: np.ndarray, weights: np.ndarray, n: int, registers: int = REGISTERS) -> np.ndarray:
     """Signatures of ``n`` sets: the element that arrives first in each register.
 
-    Every element's arrivals are a Poisson process drawn from the element alone. An element is done once it arrives later
-    than its set's last register has been reached.
+    Every element's arrivals are a Poisson process of its weight, drawn from the element alone. An element is done
+    once it arrives later than its set's last register has been reached.
     """
     earliest, winners = np.full(n * registers, np.inf), np.zeros(n * registers, dtype=np.uint64)
     latest, state, time = np.full(n, np.inf), elements, np.zeros(len(elements))
     while len(rows):
         state = mix(state + np.uint64(0x9E3779B97F4A7C15))
-        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53)
+        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53) / weights
         going = time < latest[rows]
-        rows, elements, state, time = (x[going] for x in (rows, elements, state, time))
+        rows, elements, weights, state, time = (x[going] for x in (rows, elements, weights, state, time))
         places = rows * registers + (mix(state ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(earliest, places, time)
         won = earliest[places] == time
@@ -64,157 +83,118 @@ def prob_minhash(rows: np.ndarray, elements: np.ndarray, n: int, registers: int
     return winners.reshape(n, registers)
 
 
+def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with a ``key`` that the task has not met yet, in small batches."""
+    met: set[int] = set()
+    for batch in small_batches(batches, "text", 1 << 20):
+        new = []
+        for at, key in enumerate(batch.column("key").to_pylist()):
+            if key not in met:
+                met.add(key)
+                new.append(at)
+        if new:
+            yield batch.take(pa.array(new))
+
+
 def sign_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``key``, ``bands`` and a ``sketch``, one byte for each register, of texts that have words."""
+    """``key``, ``bands`` and number of distinct ``runs`` of texts that have words."""
     factors = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in small_batches(batches, "text", 1 << 20):
-        rows, elements = distinct_shingles(batch)
-        present, rows = np.unique(rows, return_inverse=True)
-        signatures = mix(prob_minhash(rows, elements, len(present)))
+    for batch in first_of_each_key(batches):
+        rows, elements, weights = distinct_shingles(batch.column("text"))
+        present, rows, runs = np.unique(rows, return_inverse=True, return_counts=True)
+        signatures = mix(prob_minhash(rows, elements, weights, len(present)))
         bands = mix((signatures.reshape(-1, BANDS, ROWS) * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-        sketches = (signatures >> np.uint64(56)).astype(np.uint8)
         yield pa.RecordBatch.from_arrays([
             batch.column("key").take(pa.array(present)),
             pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), pa.array(bands.reshape(-1).view(np.int64))),
-            pa.array([s.tobytes() for s in sketches], pa.binary()),
-        ], names=["key", "bands", "sketch"])
+            pa.array(runs, pa.int64()),
+        ], names=["key", "bands", "runs"])
 
 
-def tree_pairs(keys: np.ndarray, sketches: np.ndarray) -> set[tuple[int, int]]:
-    """A tree of the closest pairs among the documents of one band, as far as they may be similar.
+def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key`` and the distinct ``shingles`` of texts."""
+    for batch in first_of_each_key(batches):
+        rows, elements, _ = distinct_shingles(batch.column("text"))
+        offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.ListArray.from_arrays(offsets, pa.array(elements.view(np.int64)))], names=["key", "shingles"])
 
-    Most documents that belong together are linked by these, and their number
-    grows with the group, not with its square.
-    """
-    n, pairs = len(keys), set()
-    agreement = np.full(n, -1.0)  # with the nearest document in the tree
-    nearest = np.zeros(n, dtype=np.int64)
-    waiting = np.ones(n, dtype=bool)
-    at = 0
-    for _ in range(n - 1):
-        waiting[at] = False
-        shared = (sketches == sketches[at]).mean(axis=1)
-        better = waiting & (shared > agreement)
-        agreement[better], nearest[better] = shared[better], at
-        at = int(np.argmax(np.where(waiting, agreement, -2.0)))
-        if agreement[at] >= LEAST_AGREEMENT:
-            pairs.add((at, int(nearest[at])))
-    return {(int(min(keys[i], keys[j])), int(max(keys[i], keys[j]))) for i, j in pairs}
-
-
-def apart_pairs(keys: np.ndarray, sketches: np.ndarray, components: np.ndarray, most: int | None) -> set[tuple[int, int]]:
-    """Pairs of one band that may be similar but lie in different components.
-
-    With ``most``, only so many of the closest for each document outside the
-    largest component; without it, all of them.
+
+def joining_links(group: pa.Table) -> pa.Table:
+    """Links ``a``, ``b`` between similar documents of a group that join two components, at most one less than there are documents.
+
+    A few documents are compared with all others first, which joins most of a
+    family. Two documents of the largest component need no comparison, so only those
+    outside it follow.
     """
-    _, own, sizes = np.unique(components, return_inverse=True, return_counts=True)
-    pairs = set()
-    for at in np.flatnonzero(own != np.argmax(sizes)):
-        shared = (sketches == sketches[at]).mean(axis=1)
-        near = np.flatnonzero((own != own[at]) & (shared >= LEAST_AGREEMENT))
-        near = near[np.argsort(-shared[near], kind="stable")][:most]
-        pairs.update((int(min(keys[at], k)), int(max(keys[at], k))) for k in keys[near])
-    return pairs
+    keys, shingles = group.column("key").to_numpy(), group.column("shingles").combine_chunks()
+    offsets = np.asarray(shingles.offsets).astype(np.int64) - shingles.offsets[0].as_py()
+    sizes, owners = np.diff(offsets), np.repeat(np.arange(len(keys)), np.diff(offsets))
+    _, numbers, counts = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    having = owners[np.argsort(numbers, kind="stable")]  # documents that have each run, run after run
+    starts = np.cumsum(counts) - counts
+    _, component = np.unique(group.column("component").to_numpy(), return_inverse=True)
+    links = []
+
+    def compare(at: int) -> None:
+        own = numbers[offsets[at] : offsets[at + 1]]
+        ends = np.cumsum(counts[own])
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[own] - ends + counts[own], counts[own])
+        common = np.bincount(having[places], minlength=len(keys))
+        near = np.flatnonzero((common >= SIMILARITY * (sizes + sizes[at] - common)) & (common > 0) & (component != component[at]))
+        joined, first = np.unique(component[near], return_index=True)
+        links.extend((keys[at], keys[i]) for i in near[first])
+        component[np.isin(component, joined)] = component[at]
+
+    for at in range(min(SHARED_DOCUMENTS, len(keys))):
+        compare(at)
+    main = int(np.argmax(np.bincount(component)))
+    member = int(np.flatnonzero(component == main)[0])
+    for at in range(len(keys)):
+        if component[at] != component[member]:
+            compare(at)
+    return pa.table([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+
+def candidate_families(signed: DataFrame) -> DataFrame:
+    """``key`` and ``family`` of documents that agree in a band with others, directly or through others."""
+    banded = signed.select("key", F.explode("bands").alias("band"))
+    firsts = banded.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("last")).where(F.col("a") != F.col("last"))
+    links = banded.join(firsts, "band").select("a", F.col("key").alias("b"))
+    return connected_components(links).select(F.col("node").alias("key"), F.col("component").alias("family"))
 
 
-def pair_groups(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[pa.RecordBatch]:
-    """Pairs ``a``, ``b`` to check, from rows sorted by ``band`` and ``part`` with ``key`` and ``sketch``.
+def split_families(families: DataFrame, signed: DataFrame, group: int) -> DataFrame:
+    """Families with their ``parts`` of about ``group`` runs, and a ``part`` for every document; shared documents are in each."""
+    sized = families.join(signed.select("key", "runs"), "key")
+    totals = sized.groupBy("family").agg(F.ceil(F.sum("runs") / group).alias("parts"), F.ceil(F.count(F.lit(1)) / SHARED_DOCUMENTS).alias("share"))
+    is_shared = F.pmod(F.xxhash64("key", F.lit("shared")), "share") == 0
+    own_part = F.pmod(F.xxhash64("key", F.lit("part")), "parts")
+    every_part = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    return sized.join(totals, "family").select(
+        "key", "family", "parts", own_part.alias("own_part"), F.explode(F.when(is_shared, every_part).otherwise(F.array(own_part))).alias("part")
+    )
 
-    Rows with a ``component`` give the pairs between components, see :func:`apart_pairs`.
-    """
-    seen: dict[bytes, None] = {}
-    rest = None
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-    def pairs_of(table: pa.Table) -> pa.RecordBatch:
-        keys = table.column("key").to_numpy()
-        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
-        components = table.column("component").to_numpy() if "component" in table.column_names else None
-        band, part = table.column("band").to_numpy(), table.column("part").to_numpy()
-        starts = np.flatnonzero(np.append(True, (band[1:] != band[:-1]) | (part[1:] != part[:-1])))
-        found: set[tuple[int, int]] = set()
-        for start, end in zip(starts, [*starts[1:], len(keys)], strict=True):
-            order = start + np.argsort(keys[start:end])
-            group = keys[order].tobytes()
-            if end - start > 1 and group not in seen:  # other bands often hold the same documents
-                if len(seen) > 100_000:
-                    seen.clear()
-                seen[group] = None
-                if components is None:
-                    found |= tree_pairs(keys[order], sketches[order])
-                else:
-                    found |= apart_pairs(keys[order], sketches[order], components[order], most)
-        return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], schema=schema)
-
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if rest is None else pa.concat_tables([rest, table])
-        band, part = table.column("band").to_numpy(), table.column("part").to_numpy()
-        unfinished = np.flatnonzero((band != band[-1]) | (part != part[-1]))
-        cut = int(unfinished[-1]) + 1 if len(unfinished) else 0
-        rest = table.slice(cut)
-        if cut:
-            yield pairs_of(table.slice(0, cut))
-    if rest is not None and rest.num_rows:
-        yield pairs_of(rest)
-
-
-def similarity(first: np.ndarray, second: np.ndarray) -> float:
-    """Jaccard similarity of two sets of distinct values; two empty sets have none in common."""
-    common = len(np.intersect1d(first, second, assume_unique=True))
-    return common / max(1, len(first) + len(second) - common)
-
-
-def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs ``a``, ``b`` whose texts ``text`` and ``other`` have at least SIMILARITY."""
-    for large in batches:
-        for batch in small_batches(iter([large]), "text", 1 << 20):
-            sets = []
-            for column in ("text", "other"):
-                rows, elements = distinct_shingles(pa.RecordBatch.from_arrays([batch.column(column)], names=["text"]))
-                bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-                sets.append([elements[i:j] for i, j in zip(bounds, bounds[1:], strict=False)])
-            yield batch.select(["a", "b"]).filter(pa.array([similarity(x, y) >= SIMILARITY for x, y in zip(*sets, strict=True)], pa.bool_()))
-
-
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the candidate pairs ``a``, ``b`` whose texts are similar enough; ``texts`` has ``key`` and ``text``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    known = texts.join(wanted, "key", "left_semi").dropDuplicates(["key"])
-    with_text = pairs.join(known.withColumnRenamed("key", "a"), "a")
-    with_both = with_text.join(known.select(F.col("key").alias("b"), F.col("text").alias("other")), "b")
-    return with_both.select("a", "b", "text", "other").mapInArrow(keep_similar, "a long, b long")
-
-
-def compare_groups(members: DataFrame, signed: DataFrame, most: int | None = None) -> DataFrame:
-    """Candidate pairs within each ``band`` and ``part`` of ``members``, which also has ``key`` and may have ``component``."""
-    sketched = members.join(signed.select("key", "sketch"), "key")
-    dealt = sketched.repartition("band", "part").sortWithinPartitions("band", "part")
-    return dealt.mapInArrow(lambda batches: pair_groups(batches, most), "a long, b long").distinct()
-
-
-def left_over(members: DataFrame, links: DataFrame, group: int) -> DataFrame:
-    """What bands still have to compare once most of their documents are linked.
-
-    Two documents need no comparison if they are already connected, so only
-    documents outside a band's largest component are set against all its parts.
+
+def left_over(placed: DataFrame, links: DataFrame, shingles: DataFrame, group: int) -> DataFrame:
+    """Groups of families in several parts that still have to be compared.
+
+    Documents outside a family's largest component are set against all its parts,
+    in slices of about ``group`` runs.
     """
     component = connected_components(links).withColumnRenamed("node", "key")
-    placed = members.join(component, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
-    judged = placed.join(main.where(F.col("all") > F.col("most")), "band")
-    judged = judged.withColumn("slices", F.ceil((F.col("all") - F.col("most")) / group).cast("int"))
-    slice_of = F.pmod(F.xxhash64("key", F.lit("slice")), "slices").cast("int")
-    strays = judged.where(F.col("component") != F.col("main")).select(
-        "band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), slice_of.alias("slice"), "key", "component")
-    others = judged.select("band", "part", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "key", "component")
-    both = strays.unionByName(others).distinct()
-    return both.select("band", F.xxhash64("part", "slice").alias("part"), "key", "component")
-
-
-def near_duplicate_classes(documents: DataFrame, group: int = GROUP) -> DataFrame:
+    known = placed.where((F.col("parts") > 1) & (F.col("part") == F.col("own_part"))).join(component, "key", "left")
+    known = known.join(shingles.select("key", F.size("shingles").alias("runs")), "key").withColumn("component", F.coalesce("component", "key"))
+    sizes = known.groupBy("family", "component").agg(F.sum("runs").alias("n"))
+    main = sizes.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside"))
+    judged = known.join(main.where("outside > 0"), "family").withColumn("slices", F.ceil(F.col("outside") / group))
+    numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    slice_of = F.pmod(F.xxhash64("key", F.lit("slice")), "slices")
+    strays = judged.where(F.col("component") != F.col("main")).select("key", "component", "family", numbers("parts").alias("part"), slice_of.alias("slice"))
+    others = judged.select("key", "component", "family", "part", numbers("slices").alias("slice"))
+    return strays.unionByName(others).distinct()
+
+
+def near_duplicate_classes(documents: DataFrame, group: int = GROUP_SHINGLES) -> DataFrame:
     """Class of every document: ``doc_id``, ``class_id`` and ``class_size``.
 
     ``documents`` has ``doc_id`` and ``text``. Two documents are linked when
@@ -224,26 +204,22 @@ def near_duplicate_classes(documents: DataFrame, group: int = GROUP) -> DataFram
     Texts of fewer than five words count as one run. Each row has its result.
 
     Signatures are made where the documents lie, and equal texts take part
-    once. Within a band the closest pairs are checked first, in parts if it has
-    more than ``group`` documents. Then those between documents still apart
-    follow, the closest again first, until no pair that could connect two
-    classes is left unchecked.
+    once. ``group`` bounds the runs that one task compares: larger families are
+    compared in parts, and then what is outside their largest class with every part.
     """
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).select(F.xxhash64("text").alias("key"), "text")
-    signed = texts.mapInArrow(sign_texts, "key long, bands array<long>, sketch binary").dropDuplicates(["key"]).checkpoint()
-    banded = signed.select("key", F.explode("bands").alias("band"))
-    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    parts = F.ceil(F.col("n") / group).cast("int")
-    members = banded.join(sizes, "band").select("key", "band", parts.alias("parts"))
-    members = members.withColumn("part", F.pmod(F.xxhash64("key", "band"), "parts").cast("long")).checkpoint()
-    checked = compare_groups(members, signed).checkpoint()
-    links = verified(checked, texts).checkpoint()
-    for most in (NEIGHBOURS, None):
-        more = compare_groups(left_over(members, links, group), signed, most).join(checked, ["a", "b"], "left_anti").checkpoint()
-        if more.isEmpty():
-            break
-        checked = checked.unionByName(more)
-        links = links.unionByName(verified(more, texts)).checkpoint()
+    signed = texts.mapInArrow(sign_texts, "key long, bands array<long>, runs long").dropDuplicates(["key"]).checkpoint()
+    placed = split_families(candidate_families(signed), signed, group).checkpoint()
+    wanted = placed.select("key").distinct()
+    wanted = F.broadcast(wanted) if placed.count() <= BROADCAST_ROWS else wanted
+    shingles = texts.join(wanted, "key", "left_semi").mapInArrow(list_shingles, "key long, shingles array<long>").dropDuplicates(["key"])
+    several = not placed.where("parts > 1").isEmpty()
+    shingles = shingles.checkpoint() if several else shingles
+    grouped = placed.join(shingles, "key").withColumn("component", F.col("key")).groupBy("family", "part")
+    links = grouped.applyInArrow(joining_links, "a long, b long").checkpoint()
+    if several:
+        rest = left_over(placed, links, shingles, group).join(shingles, "key")
+        links = links.unionByName(rest.groupBy("family", "part", "slice").applyInArrow(joining_links, "a long, b long")).checkpoint()
     component = connected_components(links)
     keyed = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"))
     classed = keyed.join(component, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))

@@ -96,7 +96,7 @@ def classes_by_brute_force(texts):
     return label
 
 
-@pytest.mark.parametrize("group", [1024, 8])
+@pytest.mark.parametrize("group", [near_duplicates.GROUP_SHINGLES, 5000])
 def test_near_duplicates_match_brute_force(spark, group):
     base = prose(7, 200).split()
     texts = [prose(i, 80) for i in range(30)] + ODD_TEXTS
@@ -110,7 +110,7 @@ def test_near_duplicates_match_brute_force(spark, group):
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(label))
 
 
-@pytest.mark.parametrize("group", [1024, 8])
+@pytest.mark.parametrize("group", [near_duplicates.GROUP_SHINGLES, 5000])
 def test_families_of_copies_join_by_any_pair_that_is_similar(spark, group):
     texts = []
     for family in range(12):
