@@ -22,16 +22,17 @@ from orderlens.llm.words import split_words
 
 
 class Notice(NamedTuple):
-    """Words that name a license, in lower case, and the edits they may have."""
+    """Words that name a license, in lower case, and the edits they may have; words in ``fixed`` may have none."""
 
     label: str
     phrase: str
     edits: int
+    fixed: tuple[str, ...] = ()
 
 
 #: The license names themselves.
 NAMES = (
-    Notice("mit", "mit license", 1),
+    Notice("mit", "mit license", 1, ("mit",)),
     Notice("apache", "apache license", 1),
     Notice("gpl", "general public license", 2),
 )
@@ -91,7 +92,8 @@ def scan_text(text: str | None, notices: tuple[Notice, ...] = NOTICES) -> tuple[
     for n, at in places:
         reach = notices[n].edits + 1
         if found := patterns[n].search(line, max(0, at - reach), at + len(notices[n].phrase) + reach):
-            matches.setdefault(n, {})[found.span()] = sum(found.fuzzy_counts)
+            if all(word in found[0].split() for word in notices[n].fixed):
+                matches.setdefault(n, {})[found.span()] = sum(found.fuzzy_counts)
     kept = []
     for n, spans in matches.items():
         own: list[tuple[int, int, int]] = []

@@ -62,6 +62,9 @@ def test_license_notices_survive_edits():
     _, found = licenses.scan_text("x Licenced under the Apach License, Version 2.0 y")
     assert ("apache", 1) in {(label, first) for label, _, first, _, _ in found}
     assert licenses.scan_text("a summit license plate")[1] == []
+    for text in ("the it license fee", "a kit license", "we emit license data", "mist license"):
+        assert licenses.scan_text(text)[1] == [], text
+    assert [found[0] for found in licenses.scan_text("under the MIT licence")[1]] == ["mit"]
 
 
 def test_bpe_equals_the_tokenizer_library(spark):
