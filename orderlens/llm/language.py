@@ -9,6 +9,7 @@ domain, which lean on those of the suffix and, last, of all pages.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +22,8 @@ from orderlens.llm.words import small_batches, text_bytes
 
 #: Hash buckets of three-byte sequences.
 BUCKETS = 1 << 16
-#: The model is fitted on about so many labelled texts, and on none of more bytes than FIT_BYTES.
+#: The model is fitted on about so many labelled texts, of any length.
 FIT_TEXTS = 4_000
-FIT_BYTES = 50_000
 #: Neighbouring letters depend on each other, so a text counts as at most so many independent sequences.
 INDEPENDENT = 40.0
 #: Chance that a declared language, or the one usual under a country's suffix, is right.
@@ -48,23 +48,35 @@ def _buckets(data: np.ndarray) -> np.ndarray:
     return ((low[:-2] * 65599 + low[1:-1] * 257 + low[2:]) * np.uint32(2654435761)) >> np.uint32(16)
 
 
-def fit_letters(texts: list[tuple[str | None, str]]) -> LetterModel:
-    """Count byte sequences in texts of known language."""
-    languages = sorted({language for _, language in texts})
+def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Byte sequences of a task's texts by ``lang`` and ``bucket``, long texts in pieces."""
+    counts: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for language, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
+            own = counts.setdefault(language, np.zeros(BUCKETS, dtype=np.int64))
+            data = np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), dtype=np.uint8)
+            for at in range(0, len(data) - 2, 1 << 20):
+                own += np.bincount(_buckets(data[at : at + (1 << 20) + 2]), minlength=BUCKETS)
+    for language, own in counts.items():
+        found = np.flatnonzero(own)
+        yield pa.RecordBatch.from_arrays([pa.array([language] * len(found), pa.string()), pa.array(found), pa.array(own[found])], names=["lang", "bucket", "n"])
+
+
+def fit_letters(texts: DataFrame) -> LetterModel:
+    """Count byte sequences in texts with a ``text`` and a ``lang``; only the sums for each language leave the tasks."""
+    sums = texts.select("lang", "text").mapInArrow(count_letters, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(set(sums.column("lang").to_pylist()))
     counts = np.full((len(languages), BUCKETS), 0.5)
-    for i, language in enumerate(languages):
-        joined = "\n".join(text or "" for text, own in texts if own == language).encode("utf-8", "replace")
-        counts[i] += np.bincount(_buckets(np.frombuffer(joined, dtype=np.uint8)), minlength=BUCKETS)
+    rows = np.array([languages.index(x) for x in sums.column("lang").to_pylist()], dtype=np.int64)
+    counts[rows, sums.column("bucket").to_numpy()] += sums.column("n").to_numpy()
     return LetterModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).T.astype(np.float32))
 
 
 def fit_on_sample(documents: DataFrame, most: int = FIT_TEXTS) -> LetterModel:
-    """Fit on about ``most`` documents with a ``text`` and a known ``lang``, drawn by a hash of ``doc_id``."""
-    known = documents.where(F.col("lang").isNotNull() & (F.octet_length("text") <= FIT_BYTES))
+    """Fit on about ``most`` documents of any length with a known ``lang``, drawn by a hash of ``doc_id``."""
+    known = documents.where(F.col("lang").isNotNull())
     share = most / max(most, known.select("lang").count())
-    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = drawn.select("doc_id", "text", "lang").toArrow().sort_by("doc_id")
-    return fit_letters(list(zip(sample.column("text").to_pylist(), sample.column("lang").to_pylist(), strict=True)))
+    return fit_letters(known.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000)))
 
 
 def letter_evidence(text: Column, model: LetterModel) -> Column:
@@ -116,10 +128,11 @@ def _best(scores: Column, languages: list[str]) -> Column:
 
 
 def host_priors(guesses: DataFrame, languages: list[str]) -> DataFrame:
-    """Smoothed log-prior of each language for every ``host``, from one ``guess`` for each page.
+    """Pages of each language ``n`` of every ``host``, and their shares in the ``wider`` group, from one ``guess`` for each page.
 
     Counts are aggregated by host, by its last two labels, by its last one and
-    over all; each level adds SMOOTHING pages distributed like the next.
+    over all; each level adds SMOOTHING pages distributed like the next. Pages
+    without a host have only the shares over all.
     """
     counted = guesses.groupBy("host").agg(*[F.count_if(F.col("guess") == x).cast("double").alias(f"n{i}") for i, x in enumerate(languages)])
     own = F.array(*[F.col(f"n{i}") for i in range(len(languages))])
@@ -135,8 +148,18 @@ def host_priors(guesses: DataFrame, languages: list[str]) -> DataFrame:
     suffixes = hosts.groupBy("suffix").agg(F.array(*sums).alias("all")).select("suffix", smooth(F.col("all"), overall).alias("by_suffix"))
     domains = hosts.groupBy("suffix", "domain").agg(F.array(*sums).alias("all")).join(suffixes, "suffix")
     domains = domains.select("domain", smooth(F.col("all"), F.col("by_suffix")).alias("by_domain"))
-    prior = smooth(F.col("n"), F.col("by_domain"))
-    return hosts.join(domains, "domain").select("host", F.transform(prior, lambda p: F.log(p)).alias("prior"))
+    known = F.col("host") != ""
+    return hosts.join(domains, "domain").select(
+        "host", F.when(known, F.col("n")).otherwise(F.transform("n", lambda x: F.lit(0.0))).alias("n"),
+        F.when(known, F.col("by_domain")).otherwise(overall).alias("wider"),
+    )
+
+
+def prior_without(guess: Column, languages: list[str]) -> Column:
+    """Log-prior of a page from its host's ``n`` pages but itself, and ``wider``, the shares in the wider group."""
+    others = F.zip_with("n", F.array(*map(F.lit, languages)), lambda n, x: F.greatest(n - (x == guess).cast("double"), F.lit(0.0)))
+    total = F.aggregate(others, F.lit(0.0), lambda a, b: a + b)
+    return F.zip_with(others, "wider", lambda n, p: F.log((n + SMOOTHING * p) / (total + SMOOTHING)))
 
 
 def page_languages(pages: DataFrame, model: LetterModel) -> DataFrame:
@@ -145,17 +168,20 @@ def page_languages(pages: DataFrame, model: LetterModel) -> DataFrame:
     ``pages`` has ``page_id``, ``url`` and ``html``; each may be null, and
     other columns are ignored. Evidence that a page lacks does not count; a
     page without any gets the most frequent language of all pages. Of equally
-    likely languages the alphabetically first is named. Every row has a result.
+    likely languages the alphabetically first is named. Every row has a result,
+    which is null if the model knows no language.
     """
     languages = model.languages
     if not languages:
-        raise ValueError("the model knows no language")
+        unknown = F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability")
+        return pages.select("page_id", url_host(F.col("url")).alias("host"), declared_language(F.coalesce("html", F.lit(""))).alias("declared"), *unknown)
     host, html = url_host(F.col("url")), F.coalesce("html", F.lit(""))
     read = pages.select("page_id", host.alias("host"), declared_language(html).alias("declared"), letter_evidence(visible_text(html), model).alias("letters"))
     suffix = F.element_at(F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair]), F.substring_index("host", ".", -1))
     hints = [_log_chance(F.col("declared"), languages, DECLARED_RIGHT), _log_chance(suffix, languages, SUFFIX_RIGHT)]
-    seen = read.withColumn("evidence", _add(F.col("letters"), *hints)).drop("letters").checkpoint()
-    priors = host_priors(seen.select("host", _best(F.col("evidence"), languages).alias("guess")), languages)
-    joined = seen.join(priors, "host").select("page_id", "host", "declared", _add(F.col("evidence"), F.col("prior")).alias("odds"))
+    seen = read.withColumn("evidence", _add(F.col("letters"), *hints)).drop("letters")
+    seen = seen.withColumn("guess", _best(F.col("evidence"), languages)).checkpoint()
+    priors = host_priors(seen.select("host", "guess"), languages)
+    joined = seen.join(priors, "host").select("page_id", "host", "declared", _add(F.col("evidence"), prior_without(F.col("guess"), languages)).alias("odds"))
     weight = F.aggregate(F.transform("odds", lambda x: F.exp(x - F.array_max("odds"))), F.lit(0.0), lambda a, b: a + b)
     return joined.select("page_id", "host", "declared", _best(F.col("odds"), languages).alias("language"), (1 / weight).alias("probability"))

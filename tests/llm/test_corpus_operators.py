@@ -255,13 +255,30 @@ def test_every_document_with_a_passage_has_its_row(spark):
 
 def test_page_languages_use_all_evidence(spark):
     # Two invented languages.
-    model = language.fit_letters([("aba bab abba " * 50, "xa"), ("non mon nomon " * 50, "xb")])
+    texts = [("aba bab abba " * 50, "xa"), ("non mon nomon " * 200_000, "xb"), (None, "xb")]
+    model = language.fit_letters(spark.createDataFrame(texts, "text string, lang string"))
     pages = [(i, "http://h.example.org/", f'<html lang="xa"><p>{"abba bab " * 9}</p>') for i in range(9)]
     pages += [(20, "http://h.example.org/2", None), (21, None, "<p>non mon nomon non mon</p>"), (22, None, None)]
     found = {r.page_id: r.language for r in language.page_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), model).collect()}
     assert found == {i: "xa" for i in range(9)} | {20: "xa", 21: "xb", 22: "xa"}
 
 
+def test_a_page_says_nothing_about_its_own_host(spark):
+    guesses = spark.createDataFrame([("a.org", "xa"), ("b.org", "xb"), ("b.org", "xb"), ("", "xa")], "host string, guess string")
+    priors = guesses.join(language.host_priors(guesses, ["xa", "xb"]), "host").select("host", language.prior_without(F.col("guess"), ["xa", "xb"]).alias("p"), "wider")
+    found = {r.host: r for r in priors.collect()}
+    for host in ("a.org", ""):
+        assert found[host].p == pytest.approx(np.log(found[host].wider))
+    own = (np.array([0, 1]) + language.SMOOTHING * np.array(found["b.org"].wider)) / (1 + language.SMOOTHING)
+    assert found["b.org"].p == pytest.approx(np.log(own))
+
+
+def test_pages_without_a_known_language(spark):
+    pages = spark.createDataFrame([(1, "http://h.de/", '<html lang="de">x'), (2, None, None)], "page_id long, url string, html string")
+    model = language.fit_on_sample(spark.createDataFrame([(1, "x", None)], "doc_id long, text string, lang string"))
+    assert sorted((r.page_id, r.declared, r.language) for r in language.page_languages(pages, model).collect()) == [(1, "de", None), (2, "", None)]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     vectors = spark.createDataFrame([], "id long, vector array<long>")
