@@ -1,11 +1,13 @@
-"""Substring deduplication, exact to the word.
+"""Substring deduplication, exact to the word, on content-defined chunks.
 
 A passage is a run of 50 words or more that also stands in another document.
-To find the documents that may share one, each is sampled by winnowing: of all
-runs of 20 words that start within reach of a 50-word window, the one with the
-smallest hash is kept. Equal windows keep the same run, so no shared passage is
-missed. Only around runs that several documents keep are all windows of 50 words
-then compared.
+To find the documents that may share one, a gear hash rolls over the words of
+each text, and the text is cut where the hash is lowest in its neighbourhood.
+From every cut a chunk reaches to the first cut beyond a least length, so its
+ends depend on the words around them alone, and an insertion changes only the
+chunks that it touches. Cuts are so close that each passage holds a whole chunk
+with equal ends in all its documents: chunks of equal digest miss no passage.
+Only around such chunks are all windows of 50 words then compared.
 """
 
 from __future__ import annotations
@@ -17,13 +19,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import Words, find_words, mix, small_batches, text_bytes
+from orderlens.llm.words import Words, find_words, mix, power_table, small_batches, text_bytes
 
 #: Words of a passage that counts.
 PASSAGE_WORDS = 50
-#: Words of a sampled run, and the places at which one can start within a passage of PASSAGE_WORDS.
-SAMPLE_WORDS = 20
-PLACES = PASSAGE_WORDS - SAMPLE_WORDS + 1
+#: Words that the gear hash remembers; each new one shifts the hash by its share of 64 bits.
+GEAR_WORDS = 4
+#: Of so many neighbouring hashes, one is always a cut.
+CUT_REACH = 8
+#: First and last word of a passage at which the first cut can lie that all its documents have.
+FIRST_CUT, LAST_CUT = CUT_REACH - 1, 2 * CUT_REACH - 2
+#: Least words of a chunk. From LAST_CUT on, the next cut beyond them still lies where all documents of a passage agree.
+CHUNK_WORDS = PASSAGE_WORDS - GEAR_WORDS - 2 * (CUT_REACH - 1) - LAST_CUT
+#: Odd factor between neighbouring words in the digest of a chunk.
+SPAN_BASE = 0x9E3779B97F4A7C15
 
 #: A run of words of a document: its first word and its digest.
 RUNS = "key long, start int, digest long"
@@ -49,45 +58,65 @@ def slide(values: np.ndarray, width: int, pick: Callable[[np.ndarray, np.ndarray
     return values
 
 
-def whole_windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Text of every word, and whether the PASSAGE_WORDS words from it on are all of that text."""
+def whole_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text of every word, and whether the ``size`` words from it on are all of that text."""
     texts = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    return texts, texts[: 1 - PASSAGE_WORDS] == texts[PASSAGE_WORDS - 1 :]
+    return texts, texts[: 1 - size] == texts[size - 1 :]
 
 
-def run_rows(keys: pa.Array, words: Words, texts: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """Rows of :data:`RUNS` for the runs that start at the words ``at``."""
+def gear_hashes(hashes: np.ndarray) -> np.ndarray:
+    """Gear hash after each word that has GEAR_WORDS - 1 words before it: the last hash shifted, plus the new word's."""
+    shift, n = 64 // GEAR_WORDS, len(hashes) - GEAR_WORDS + 1
+    rolled = np.zeros(n, dtype=np.uint64)
+    for i in range(GEAR_WORDS):
+        rolled = (rolled << np.uint64(shift)) + hashes[i : i + n]
+    return rolled
+
+
+def span_digests(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Digest of the words of each span, wherever it stands."""
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * power_table(len(hashes), SPAN_BASE), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * power_table(len(hashes), pow(SPAN_BASE, -1, 1 << 64))[starts])
+
+
+def run_rows(keys: pa.Array, words: Words, texts: np.ndarray, at: np.ndarray, digests: np.ndarray) -> pa.RecordBatch:
+    """Rows of :data:`RUNS` for runs that start at the words ``at``, with their digests."""
     owner = texts[at]
     return pa.RecordBatch.from_arrays([
-        keys.take(pa.array(owner)), pa.array((at - words.bounds[owner]).astype(np.int32)), pa.array(hashes[at].view(np.int64)),
+        keys.take(pa.array(owner)), pa.array((at - words.bounds[owner]).astype(np.int32)), pa.array(digests.view(np.int64)),
     ], schema=_ARROW_RUNS)
 
 
-def sample_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sampled runs of SAMPLE_WORDS words of texts with a ``key``; each window of PASSAGE_WORDS words holds one."""
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Content-defined chunks of texts with a ``key``; each window of PASSAGE_WORDS words holds a whole one."""
     for batch in small_batches(batches, "text", 1 << 20):
         words = find_words(*text_bytes(batch.column("text")))
         if len(words.hashes) < PASSAGE_WORDS:
             continue
-        texts, whole = whole_windows(words)
-        hashes = run_hashes(words.hashes, SAMPLE_WORDS)
-        least = np.where(whole, slide(hashes, PLACES, np.minimum), np.uint64(0))
-        kept = slide(np.pad(least, PLACES - 1), PLACES, np.maximum) == hashes
-        yield run_rows(batch.column("key"), words, texts, np.flatnonzero(kept), hashes)
+        texts, whole = whole_windows(words, CUT_REACH + GEAR_WORDS - 1)
+        rolled = gear_hashes(words.hashes)
+        least = np.where(whole, slide(rolled, CUT_REACH, np.minimum), np.uint64(0))
+        cuts = np.flatnonzero(slide(np.pad(least, CUT_REACH - 1), CUT_REACH, np.maximum) == rolled)
+        following = np.searchsorted(cuts, cuts + CHUNK_WORDS)
+        starts, ends = cuts[following < len(cuts)], cuts[following[following < len(cuts)]]
+        inside = texts[starts] == texts[ends]
+        starts, ends = starts[inside], ends[inside]
+        yield run_rows(batch.column("key"), words, texts, starts, span_digests(words.hashes, starts, ends))
 
 
 def passage_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All windows of PASSAGE_WORDS words that hold one of the sampled runs that start at ``places``."""
+    """All windows of PASSAGE_WORDS words whose first agreed cut may be one of ``places``, where shared chunks start."""
     for batch in small_batches(batches, "text", 1 << 20):
         words = find_words(*text_bytes(batch.column("text")))
-        texts, whole = whole_windows(words)
+        texts, whole = whole_windows(words, PASSAGE_WORDS)
         places = batch.column("places")
         at = places.flatten().to_numpy() + np.repeat(words.bounds[:-1], places.value_lengths().to_numpy())
         near = np.zeros(len(texts) + 1, dtype=np.int64)
-        np.add.at(near, np.maximum(at - PLACES + 1, 0), 1)
-        np.add.at(near, at + 1, -1)
+        np.add.at(near, np.maximum(at - LAST_CUT, 0), 1)
+        np.add.at(near, np.maximum(at - FIRST_CUT + 1, 0), -1)
         wanted = np.flatnonzero(whole & (np.cumsum(near)[: len(whole)] > 0))
-        yield run_rows(batch.column("key"), words, texts, wanted, run_hashes(words.hashes, PASSAGE_WORDS))
+        yield run_rows(batch.column("key"), words, texts, wanted, run_hashes(words.hashes, PASSAGE_WORDS)[wanted])
 
 
 def document_key() -> Column:
@@ -117,7 +146,7 @@ def find_passages(documents: DataFrame) -> DataFrame:
     with another, the two passages may overlap.
     """
     keyed = documents.select(document_key().alias("key"), "text")
-    places = in_several(keyed.mapInArrow(sample_runs, RUNS)).groupBy("key").agg(F.collect_set("start").alias("places"))
+    places = in_several(keyed.mapInArrow(chunks, RUNS)).groupBy("key").agg(F.collect_set("start").alias("places"))
     windows = keyed.join(places, "key").select("key", "text", "places").mapInArrow(passage_windows, RUNS)
     in_order = Window.partitionBy("key", "first_key").orderBy("start")
     ordered = in_several(windows).repartition("key").dropDuplicates(["key", "start"]).withColumn("run", F.col("start") - F.row_number().over(in_order))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -253,6 +254,30 @@ def test_every_document_with_a_passage_has_its_row(spark):
     assert sum(not r.is_copy for r in found) == 10
 
 
+def test_passages_equal_all_shared_windows(spark):
+    draw, size = random.Random(5), passages.PASSAGE_WORDS
+    pool = [prose(i, draw.randint(50, 75)).split() for i in range(12)]
+    texts = [[w for _ in range(4) for w in (*prose(draw.random(), draw.randint(0, 40)).split(), *draw.choice(pool))] for _ in range(40)]
+    texts += [["la"] * 120, ["la"] * 70, "tick tock now".split() * 30, "tock now tick".split() * 25, pool[0][:50], pool[1][:49], texts[0], texts[0]]
+    texts += [[*prose(77, 60_000).split(), *pool[2]]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    owners = defaultdict(set)
+    for i, text in enumerate(texts):
+        for start in range(len(text) - size + 1):
+            owners[" ".join(text[start : start + size])].add(i)
+    shared = {(i, start) for i, text in enumerate(texts) for start in range(len(text) - size + 1) if len(owners[" ".join(text[start : start + size])]) > 1}
+    found = passages.repeated_passages(rows.union(rows.limit(3))).collect()
+    assert {(r.doc_id, start) for r in found for start in range(r.start_word, r.start_word + r.n_words - size + 1)} == shared
+
+
+def test_an_insertion_changes_only_the_chunks_around_it():
+    words = prose(3, 2000).split()
+    texts = pa.array([" ".join(words), " ".join([*words[:1000], "inserted", *words[1000:]])])
+    rows = pa.Table.from_batches(passages.chunks([pa.record_batch({"key": pa.array([0, 1]), "text": texts})])).to_pylist()
+    before, after = ({r["digest"] for r in rows if r["key"] == key} for key in (0, 1))
+    assert len(before) > 300 and len(before ^ after) < 30
+
+
 def test_page_languages_use_all_evidence(spark):
     # Two invented languages.
     texts = [("aba bab abba " * 50, "xa"), ("non mon nomon " * 200_000, "xb"), (None, "xb")]
