@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import baskets, behavior, lifecycle, signups
+from orderlens.operators import baskets, behavior, journeys, lifecycle, signups
 from orderlens.plans.inputs import customers_clean, orders_clean
 
 
@@ -66,3 +66,11 @@ def festive_buyer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_signup_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return signups.orders_with_signup_in_force(orders_clean(spark, data_dir), customers_clean(spark, data_dir))
+
+
+def discount_effect_on_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.discount_effect_on_return(orders_clean(spark, data_dir))
+
+
+def category_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.category_sequences(orders_clean(spark, data_dir))

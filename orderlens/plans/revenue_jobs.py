@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cube, products, restatement, revenue
+from orderlens.operators import changes, cube, products, restatement, revenue
 from orderlens.plans.inputs import orders_clean
 from orderlens.plans.workspace import table_dir
 from orderlens.sources.replace import replace_table
@@ -73,3 +73,11 @@ def restate_closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables.read(spark, data_dir)
     months = restatement.restate_closed_months(raw.orders_raw, raw.products_raw, raw.category_list)
     return replace_table(months, table_dir(spark, "restated_months"))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.revenue_bridge(orders_clean(spark, data_dir))
+
+
+def revenue_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.revenue_anomaly_days(orders_clean(spark, data_dir))
