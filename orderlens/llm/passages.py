@@ -34,9 +34,9 @@ CHUNK_WORDS = PASSAGE_WORDS - GEAR_WORDS - 2 * (CUT_REACH - 1) - LAST_CUT
 #: Odd factor between neighbouring words in the digest of a chunk.
 SPAN_BASE = 0x9E3779B97F4A7C15
 
-#: A run of words of a document: its first word and its digest.
-RUNS = "key long, start int, digest long"
-_ARROW_RUNS = pa.schema([("key", pa.int64()), ("start", pa.int32()), ("digest", pa.int64())])
+#: A run of words of a document: its digest and its first word. What differs from row to row stands together, which packs better.
+RUNS = "key long, digest long, start int"
+_ARROW_RUNS = pa.schema([("key", pa.int64()), ("digest", pa.int64()), ("start", pa.int32())])
 
 
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -84,7 +84,7 @@ def run_rows(keys: pa.Array, words: Words, texts: np.ndarray, at: np.ndarray, di
     """Rows of :data:`RUNS` for runs that start at the words ``at``, with their digests."""
     owner = texts[at]
     return pa.RecordBatch.from_arrays([
-        keys.take(pa.array(owner)), pa.array((at - words.bounds[owner]).astype(np.int32)), pa.array(digests.view(np.int64)),
+        keys.take(pa.array(owner)), pa.array(digests.view(np.int64)), pa.array((at - words.bounds[owner]).astype(np.int32)),
     ], schema=_ARROW_RUNS)
 
 
@@ -125,10 +125,10 @@ def document_key() -> Column:
 
 
 def in_several(runs: DataFrame) -> DataFrame:
-    """Runs whose digest occurs in more than one document: ``key``, ``start`` and the smallest such key, ``first_key``."""
+    """Runs whose digest occurs in more than one document: ``key``, the smallest such key, ``first_key``, and ``start``."""
     equal = Window.partitionBy("digest")
-    marked = runs.select("key", "start", F.min("key").over(equal).alias("first_key"), F.max("key").over(equal).alias("last_key"))
-    return marked.where(F.col("first_key") != F.col("last_key")).drop("last_key")
+    marked = runs.withColumns({"first_key": F.min("key").over(equal), "last_key": F.max("key").over(equal)})
+    return marked.where(F.col("first_key") != F.col("last_key")).select("key", "first_key", "start")
 
 
 def find_passages(documents: DataFrame) -> DataFrame:
