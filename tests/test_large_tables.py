@@ -52,3 +52,7 @@ def test_scores_by_edges_equal_scores_by_ranks(spark):
         by_rank = ranked.select("customer_id", 6 - quantile_bucket("r", "rn"), quantile_bucket("f", "n"), quantile_bucket("m", "mn"))
         scored = rfm.rfm_scores(metrics, group_cols=groups).select("customer_id", "r_score", "f_score", "m_score")
         assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, by_rank.collect()))
+
+
+def test_cube_counts_buyers_without_a_row_per_level(spark, small_dir):
+    assert "distinct" not in plan_of(cube.revenue_cube(orders_clean(spark, small_dir)))
