@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +19,8 @@ from orderlens.operators.lifecycle import HORIZON_DAYS, buying_days
 DEEP_PCT = 25
 MAX_PATH = 4
 MIN_PATH_SHARE = 0.01
+#: Paths held at a time while they are counted.
+MOST_PATHS = 4_000_000
 
 
 def discount_effect_on_return(orders: DataFrame, deep_pct: float = DEEP_PCT, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -56,35 +65,63 @@ def discount_effect_on_return(orders: DataFrame, deep_pct: float = DEEP_PCT, hor
     )
 
 
+def count_paths(batches: Iterable[pa.RecordBatch], max_length: int) -> Iterator[pa.RecordBatch]:
+    """Customers following each path of up to ``max_length`` categories; the empty path, which everybody follows, counts them all.
+
+    A row of the batches holds what one customer bought, as structs of category and day.
+    """
+    followers = Counter()
+    for batch in batches:
+        bought = batch.column(0)
+        flat = bought.flatten()
+        categories = pc.struct_field(flat, "category").dictionary_encode()
+        names, code = categories.dictionary.to_pylist(), categories.indices.to_numpy().astype(np.int64)
+        day = pc.struct_field(flat, "day").to_numpy().astype(np.int64)
+        day -= day.min(initial=0)
+        ends = np.concatenate([[0], np.cumsum(bought.value_lengths().to_numpy())])
+        most = max(1, MOST_PATHS // len(names) ** max_length) if names else len(bought)
+        for start in range(0, len(bought), most):
+            part = slice(ends[start], ends[min(start + most, len(bought))])
+            lengths = np.diff(ends[start : start + most + 1])
+            for ids, counts, length in _paths_of(np.repeat(np.arange(len(lengths)), lengths), code[part], day[part], len(lengths), len(names), max_length):
+                steps = ids[:, None] // len(names) ** np.arange(length - 1, -1, -1) % len(names)
+                followers.update({tuple(names[i] for i in path): n for path, n in zip(steps.tolist(), counts.tolist(), strict=True)})
+            followers[()] += len(lengths)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(map(list, followers), pa.list_(pa.string())), pa.array(followers.values(), pa.int64())], ["path", "customers"]
+    )
+
+
+def _paths_of(who: np.ndarray, code: np.ndarray, day: np.ndarray, customers: int, categories: int, max_length: int) -> Iterator[tuple]:
+    """Numbers of the paths of each length, written in base ``categories``, with their followers."""
+    width = day.max(initial=0) + 2
+    purchases = np.unique((who * categories + code) * width + day)
+    follower, path, last = np.arange(customers), np.zeros(customers, np.int64), np.full(customers, -1)
+    for length in range(1, max_length + 1):
+        following = np.tile(np.arange(categories), len(path))
+        follower, path, last = (np.repeat(x, categories) for x in (follower, path, last))
+        first = (follower * categories + following) * width
+        # The first purchase of the category after the path's last day.
+        found = np.searchsorted(purchases, first + last + 1)
+        next_day = np.append(purchases, np.iinfo(np.int64).max)[found] - first
+        met = next_day < width
+        follower, path, last = follower[met], (path * categories + following)[met], next_day[met]
+        yield *np.unique(path, return_counts=True), length
+
+
 def category_sequences(orders: DataFrame, max_length: int = MAX_PATH, min_share: float = MIN_PATH_SHARE) -> DataFrame:
     """Paths through the categories that at least ``min_share`` of the customers follow.
 
     A customer follows a path who bought its categories in this order, each on a
     later day than the one before. It is enough to know the earliest day on which
     each path can be completed, so every customer's paths grow by one category at
-    a time within their own row. A row holds at most one entry for each possible
-    path, and counts are summed before they are shuffled.
+    a time. Customers are counted per path within their tasks before anything is shuffled.
     """
     bought = identified_valid_orders(orders).where(F.col("order_date").isNotNull() & F.col("category").isNotNull())
-    per_category = bought.groupBy("customer_id", "category").agg(F.array_sort(F.collect_set("order_date")).alias("days"))
-    customers = per_category.groupBy("customer_id").agg(F.collect_list(F.struct("category", "days")).alias("bought"))
-
-    def longer(path: Column) -> Column:
-        """The path with each category that was bought after its last day."""
-        step = lambda b: F.struct(
-            F.concat(path["path"], F.array(b["category"])).alias("path"),
-            F.get(F.filter(b["days"], lambda day: path["day"].isNull() | (day > path["day"])), F.lit(0)).alias("day"),
-        )
-        return F.filter(F.transform("bought", step), lambda p: p["day"].isNotNull())
-
-    # The empty path, which everybody follows, counts all customers.
-    empty = F.struct(F.array().cast("array<string>").alias("path"), F.lit(None).cast("date").alias("day"))
-    levels = ["paths_0"]
-    paths = customers.withColumn("paths_0", F.array(empty))
-    for length in range(1, max_length + 1):
-        paths = paths.withColumn(f"paths_{length}", F.flatten(F.transform(levels[-1], longer)))
-        levels.append(f"paths_{length}")
-    followed = paths.select(F.explode(F.concat(*levels)).alias("p")).groupBy("p.path").agg(F.count(F.lit(1)).alias("customers"))
+    purchase = F.struct("category", F.unix_date("order_date").alias("day"))
+    customers = bought.groupBy("customer_id").agg(F.collect_set(purchase).alias("bought")).select("bought")
+    counts = customers.mapInArrow(partial(count_paths, max_length=max_length), "path array<string>, customers long")
+    followed = counts.groupBy("path").agg(F.sum("customers").alias("customers"))
     # From here on there is one row per path.
     everyone = F.max("customers").over(Window.partitionBy())
     common = followed.withColumn("share", F.col("customers") / everyone).where(F.col("share") >= min_share)

@@ -56,3 +56,17 @@ def test_scores_by_edges_equal_scores_by_ranks(spark):
 
 def test_cube_counts_buyers_without_a_row_per_level(spark, small_dir):
     assert "distinct" not in plan_of(cube.revenue_cube(orders_clean(spark, small_dir)))
+
+
+def test_paths_equal_brute_force():
+    draw = random.Random(3)
+    histories = [[(draw.choice("ABC"), draw.randint(-3, 6)) for _ in range(draw.choice([1, 2, 5, 9]))] for _ in range(60)]
+    expected = Counter()
+    for own in histories:
+        chains = (chosen for n in range(4) for chosen in product(own, repeat=n))
+        expected.update({tuple(c for c, _ in chain) for chain in chains if all(a[1] < b[1] for a, b in zip(chain, chain[1:]))})
+    kind = pa.list_(pa.struct([("category", pa.string()), ("day", pa.int32())]))
+    rows = pa.array([[{"category": c, "day": d} for c, d in own] for own in histories], kind)
+    found = list(journeys.count_paths([pa.RecordBatch.from_arrays([part], ["bought"]) for part in (rows[:25], rows[25:])], 3))
+    assert {tuple(r["path"]): r["customers"] for batch in found for r in batch.to_pylist()} == expected
+    assert [b.num_rows for b in journeys.count_paths([], 3)] == [0]
