@@ -146,14 +146,18 @@ def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
 
     Rows on the customer's first date are all new. Orders are summed per
     customer and day first, so a customer has no more rows than days when the
-    first date is looked up.
+    first date is looked up. A customer counts on their first day of each kind in a month.
     """
     dated = identified_valid_orders(orders).where(F.col("order_date").isNotNull())
     days = dated.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("rows"), F.sum("gross_revenue").alias("revenue"))
-    is_first = F.col("order_date") == F.min("order_date").over(Window.partitionBy("customer_id"))
-    tagged = days.withColumn("customer_type", F.when(is_first, "new").otherwise("returning"))
-    return tagged.groupBy(month_string("order_date").alias("order_month"), "customer_type").agg(
-        F.countDistinct("customer_id").alias("customers"),
+    w = Window.partitionBy("customer_id").orderBy("order_date")
+    placed = days.withColumns({"place": F.row_number().over(w), "previous": F.lag("order_date").over(w)})
+    month = month_string("order_date")
+    # The first day is new and the second the first returning one.
+    counted = (F.col("place") <= 2) | (month_string("previous") != month)
+    customer_type = F.when(F.col("place") == 1, "new").otherwise("returning")
+    return placed.groupBy(month.alias("order_month"), customer_type.alias("customer_type")).agg(
+        F.count_if(counted).alias("customers"),
         F.sum("rows").alias("order_count"),
         F.sum("revenue").cast(days.schema["revenue"].dataType).alias("total_revenue"),
     ).orderBy("order_month", "customer_type")

@@ -70,3 +70,13 @@ def test_paths_equal_brute_force():
     found = list(journeys.count_paths([pa.RecordBatch.from_arrays([part], ["bought"]) for part in (rows[:25], rows[25:])], 3))
     assert {tuple(r["path"]): r["customers"] for batch in found for r in batch.to_pylist()} == expected
     assert [b.num_rows for b in journeys.count_paths([], 3)] == [0]
+
+
+def test_first_and_later_purchases_in_one_month(spark):
+    days = [("a", 1, 3), ("a", 1, 3), ("a", 1, 5), ("a", 1, 9), ("a", 2, 1), ("b", 2, 2)]
+    orders = spark.createDataFrame([(c, dt.date(2024, m, d), 0, 1) for c, m, d in days], "customer_id string, order_date date, is_bad_quantity int, gross_revenue int")
+    report = behavior.new_vs_returning_revenue(orders)
+    assert "distinct" not in plan_of(report)
+    assert [tuple(r)[:4] for r in report.collect()] == [
+        ("2024-01", "new", 1, 2), ("2024-01", "returning", 1, 2), ("2024-02", "new", 1, 1), ("2024-02", "returning", 1, 1),
+    ]
