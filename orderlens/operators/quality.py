@@ -8,7 +8,7 @@ order lines re-sent by the checkout export.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import is_blank, month_string, round_half_up
@@ -102,18 +102,21 @@ def profile_repeated_orders(orders_raw: DataFrame) -> DataFrame:
     """Order ids delivered more than once, exact repeats told from re-sends.
 
     A version is the row without ``ingested_at``; versions are compared as
-    structs, so null fields compare equal.
+    structs, so null fields compare equal. Most orders come once; they are
+    dropped before versions are told apart.
     """
     version = F.struct(*[F.col(c) for c in RAW_ORDER_VALUE_COLUMNS])
+    copies = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
     return (
-        orders_raw.groupBy("order_id")
+        orders_raw.withColumn("_copies", copies)
+        .where(F.col("_copies") >= 2)
+        .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.countDistinct(version).alias("distinct_versions"),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
-        .where(F.col("copies") >= 2)
     )
 
 

@@ -80,3 +80,8 @@ def test_first_and_later_purchases_in_one_month(spark):
     assert [tuple(r)[:4] for r in report.collect()] == [
         ("2024-01", "new", 1, 2), ("2024-01", "returning", 1, 2), ("2024-02", "new", 1, 1), ("2024-02", "returning", 1, 1),
     ]
+
+
+def test_single_orders_are_dropped_before_versions_are_compared(spark, small_dir):
+    plan = plan_of(quality.profile_repeated_orders(read_table(spark, small_dir, "orders_raw")))
+    assert "Window" in plan and plan.rindex("Aggregate") < plan.index("Window")
