@@ -134,10 +134,13 @@ def cohort_activity_matrix(orders: DataFrame, customers: DataFrame) -> DataFrame
     return pivot_cells(cohort_activity(orders, customers), "active_customers").orderBy("signup_month")
 
 
-def cohort_retention_matrix(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def cohort_retention_matrix(orders: DataFrame, customers: DataFrame, retention: DataFrame | None = None) -> DataFrame:
     """Retention pivoted to one column per observed offset, one row per
-    cohort with a size; a cohort without orders is an all-null row."""
-    retention = cohort_retention(orders, customers)
+    cohort with a size; a cohort without orders is an all-null row.
+
+    ``retention`` is the result of ``cohort_retention``, where it is at hand."""
+    if retention is None:
+        retention = cohort_retention(orders, customers)
     wide = pivot_cells(retention, "retention_pct")
     sizes = cohort_sizes(customers).select("signup_month")
     offsets = [c for c in wide.columns if c != "signup_month"]

@@ -2,7 +2,8 @@
 
 The clean orders and customers are written once and every table is built
 from the written copies; the RFM customer table is written once and feeds
-the segment and churn pages. Each table lands in its own folder under the
+the segment and churn pages, and the heatmap is laid out from the written
+retention table. Each table lands in its own folder under the
 output folder, and the job returns one row per table with its row count.
 """
 
@@ -27,25 +28,9 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     rfm.rfm_table(orders).write.parquet(f"{out_dir}/rfm_customers")
     scored = spark.read.parquet(f"{out_dir}/rfm_customers")
 
-    tables = {
-        # Executive page
-        "executive_kpis": revenue.executive_kpis(orders),
-        "monthly_revenue": revenue.monthly_revenue(orders),
-        "monthly_growth": revenue.monthly_growth(orders),
-        "revenue_by_category": revenue.revenue_by_category(orders),
-        # Customer page
-        "segment_distribution": rfm.segment_distribution(scored),
-        "churn_by_segment": rfm.churn_by_segment(scored),
-        # Retention page
-        "cohort_retention": cohorts.cohort_retention(orders, customers),
-        "retention_heatmap": cohorts.cohort_retention_matrix(orders, customers),
-        # Seasonality page
-        "festive_seasonality": revenue.festive_seasonality(orders),
-        "festive_uplift": revenue.festive_uplift(orders),
-        "top_products_per_category": revenue.top_products_per_category(orders),
-    }
     counts = []
-    for name, df in tables.items():
+
+    def save(name: str, df: DataFrame) -> DataFrame:
         path = f"{out_dir}/{name}"
         if name == "retention_heatmap":
             write_csv_with_header(df, path)
@@ -54,6 +39,23 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
             df.write.parquet(path)
             written = spark.read.parquet(path)
         counts.append((name, path, written.count()))
+        return written
+
+    # Executive page
+    save("executive_kpis", revenue.executive_kpis(orders))
+    save("monthly_revenue", revenue.monthly_revenue(orders))
+    save("monthly_growth", revenue.monthly_growth(orders))
+    save("revenue_by_category", revenue.revenue_by_category(orders))
+    # Customer page
+    save("segment_distribution", rfm.segment_distribution(scored))
+    save("churn_by_segment", rfm.churn_by_segment(scored))
+    # Retention page
+    retention = save("cohort_retention", cohorts.cohort_retention(orders, customers))
+    save("retention_heatmap", cohorts.cohort_retention_matrix(orders, customers, retention))
+    # Seasonality page
+    save("festive_seasonality", revenue.festive_seasonality(orders))
+    save("festive_uplift", revenue.festive_uplift(orders))
+    save("top_products_per_category", revenue.top_products_per_category(orders))
     return spark.createDataFrame(counts, "table_name string, path string, rows long")
 
 

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from orderlens.functions import quantile_bucket
-from orderlens.operators import behavior, cube, journeys, quality, rfm
+from orderlens.operators import behavior, cohorts, cube, journeys, quality, rfm
 from orderlens.operators.ranking import exact_rank
+from orderlens.plans import dashboard
 from orderlens.plans.inputs import orders_clean
 from orderlens.sources.tables import read_table
 
@@ -85,3 +86,10 @@ def test_first_and_later_purchases_in_one_month(spark):
 def test_single_orders_are_dropped_before_versions_are_compared(spark, small_dir):
     plan = plan_of(quality.profile_repeated_orders(read_table(spark, small_dir, "orders_raw")))
     assert "Window" in plan and plan.rindex("Aggregate") < plan.index("Window")
+
+
+def test_dashboard_computes_retention_once(spark, small_dir, tmp_path, monkeypatch):
+    runs, activity = [], cohorts.cohort_activity
+    monkeypatch.setattr(cohorts, "cohort_activity", lambda *tables: runs.append(1) or activity(*tables))
+    dashboard.refresh_dashboard(spark, small_dir, str(tmp_path / "dashboard"))
+    assert len(runs) == 1
